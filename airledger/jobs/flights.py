@@ -236,3 +236,17 @@ def incremental_fact_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(fact_path).select(
         *facts.FACT_COLUMNS, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
     )
+
+
+def sample_routes(spark: SparkSession, base_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """Routes drawn in proportion to their flight counts (the live producers' route weights)."""
+    return reports.sample_routes(reports.route_frequency(_cleaned(spark, base_dir)), n, seed)
+
+
+def publish_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and save the dimensions, then publish every finished output folder to the warehouse."""
+    from airledger.sinks.publish import publish_folders
+
+    dims_dir = fresh_dir(spark, "publish")
+    build_dimensions(spark, base_dir, ["all"], dims_dir)
+    return publish_folders(spark, [f"{dims_dir}/dim_{name}" for name in dims.DIMENSION_BUILDERS])

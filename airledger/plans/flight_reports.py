@@ -402,3 +402,21 @@ v AS (
   SELECT AirportID, AirportCode, CityName, State, StateFips, StateName, min(FlightDate) AS valid_from,
     max(FlightDate) AS valid_to, count(*) AS flights FROM roles GROUP BY ALL)
 SELECT *, coalesce(valid_to = max(valid_to) OVER (PARTITION BY AirportID), false) AS is_current FROM v"""
+
+
+def sample_routes(route_counts: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
+    """``n`` routes drawn with replacement in proportion to their flight counts, repeatable per seed."""
+    from airledger.operators.sampling import weighted_draws
+
+    return weighted_draws(route_counts, ["Origin", "Dest"], "count", n, seed)
+
+
+def sample_routes_sql(n: int = 100, seed: int = 0) -> str:
+    """Reference SQL for the weighted draws over flight_records."""
+    return f"""WITH routes AS (SELECT * FROM ({ROUTE_FREQUENCY_SQL})),
+r AS (SELECT Origin, Dest, sum(count) OVER (ORDER BY Origin, Dest ROWS UNBOUNDED PRECEDING) - count AS lo,
+  sum(count) OVER (ORDER BY Origin, Dest ROWS UNBOUNDED PRECEDING) AS hi FROM routes WHERE count > 0),
+t AS (SELECT max(hi) AS total FROM r),
+d AS (SELECT i AS draw, ('0x' || substr(md5('{seed}:' || i), 1, 15))::BIGINT % (SELECT total FROM t) AS pos
+  FROM range({n}) AS g(i))
+SELECT draw, Origin, Dest FROM d JOIN r ON r.lo <= d.pos AND d.pos < r.hi"""
