@@ -138,23 +138,26 @@ def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_dimensions(
     spark: SparkSession, base_dir: str, names: list[str] | tuple[str, ...] = ("all",), target_dir: str | None = None
 ) -> DataFrame:
-    """Build the chosen dimensions from cleaned flights read once, save each as ``dim_{name}``.
+    """Clean the raw records once, then build the chosen dimensions and save each as ``dim_{name}``.
 
     ``all`` (the default) overrides the other names; an unknown name fails before anything is
-    written. Returns one row per saved dimension with the rows written.
+    written. The cleaned flights are written as Parquet first and every dimension reads only
+    the columns it needs from there. Returns one row per saved dimension with the rows written.
     """
     chosen = _choose_dimensions(names)
     target_dir = target_dir or fresh_dir(spark, "dimensions")
-    cleaned = _cleaned(spark, base_dir).persist()
+    run = run_clean_flights(spark, table_path(base_dir, "flight_records"), f"{target_dir}/_cleaned_flights")
+    return save_dimensions(spark, spark.read.parquet(run.output_path), chosen, target_dir)
+
+
+def save_dimensions(spark: SparkSession, cleaned: DataFrame, chosen: list[str], target_dir: str) -> DataFrame:
+    """Build each chosen dimension from ``cleaned``, write it, and report the rows written."""
     written = []
-    try:
-        for name in chosen:
-            obs = Observation(f"dim_{name}")
-            dim = dims.DIMENSION_BUILDERS[name](cleaned).observe(obs, F.count(F.lit(1)).alias("rows"))
-            write_parquet(dim, f"{target_dir}/dim_{name}")
-            written.append((name, int(obs.get["rows"])))
-    finally:
-        cleaned.unpersist()
+    for name in chosen:
+        obs = Observation(f"dim_{name}")
+        dim = dims.DIMENSION_BUILDERS[name](cleaned).observe(obs, F.count(F.lit(1)).alias("rows"))
+        write_parquet(dim, f"{target_dir}/dim_{name}")
+        written.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(written, "dimension string, row_count bigint")
 
 
@@ -187,7 +190,7 @@ def fact_flights_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     dims_dir = fresh_dir(spark, "star")
     build_dimensions(spark, base_dir, ["all"], dims_dir)
     d = read_dimensions(spark, dims_dir)
-    fact = facts.fact_flights(_cleaned(spark, base_dir))
+    fact = facts.fact_flights(spark.read.parquet(f"{dims_dir}/_cleaned_flights"))
     return facts.fact_flights_with_ids(fact, d["time"], d["airport"], d["airline"], d["delay"], d["cancel"])
 
 

@@ -238,9 +238,10 @@ def aircraft_rotations(cleaned: DataFrame, clean_columns: list[str]) -> DataFram
     """Each operated leg paired with the same aircraft's previous leg that day.
 
     The window partition is one aircraft-day, a handful of legs, so the sort inside each
-    partition stays small however large the table grows.
+    partition stays small however large the table grows. Hash-partitioning on the aircraft-day
+    first lets the dedup and the window share that one shuffle.
     """
-    legs = operated(cleaned).filter(F.col("Tail_Number").isNotNull()).distinct()
+    legs = operated(cleaned).filter(F.col("Tail_Number").isNotNull()).repartition("Tail_Number", "FlightDate").distinct()
     rest = [c for c in clean_columns if c not in ("Tail_Number", "FlightDate", "CRSDepTime")]
     w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(
         F.col("CRSDepTime").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest]
