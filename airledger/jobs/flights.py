@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from airledger.operators.layout import cluster_by_range
 from airledger.plans import dimensions as dims
 from airledger.plans import facts, flight_reports as reports
 from airledger.plans.flights import clean_flights as clean, flight_rejections as rejections
@@ -179,19 +180,32 @@ def fact_flights(spark: SparkSession, base_dir: str, single_file: bool = False,
     """Build the fact from cleaned flights, write it as Parquet and publish it to the warehouse."""
     fact = facts.fact_flights(_cleaned(spark, base_dir))
     out = fresh_dir(spark, "fact_flights") + "/fact"
-    write_parquet(fact, out, single_file=single_file)
+    layout = fact if single_file else cluster_by_range(fact, ["FlightDate", "fact_key"])
+    write_parquet(layout, out, single_file=single_file)
     written = spark.read.parquet(out)
     publish_dataframe(spark, written, table_name)
     return written.select(*facts.FACT_COLUMNS)
 
 
-def fact_flights_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fact with its five dimension ids, dimensions saved and read back by name."""
+def fact_flights_with_ids(spark: SparkSession, base_dir: str, hinted: bool = False) -> DataFrame:
+    """The fact with its five dimension ids, dimensions saved and read back by name.
+
+    ``hinted`` plans the joins with explicit strategies (size-checked broadcasts for the lookups
+    and the cancellation ids, a sort-merge join for the delay ids); the rows are the same.
+    """
     dims_dir = fresh_dir(spark, "star")
     build_dimensions(spark, base_dir, ["all"], dims_dir)
     d = read_dimensions(spark, dims_dir)
     fact = facts.fact_flights(spark.read.parquet(f"{dims_dir}/_cleaned_flights"))
-    return facts.fact_flights_with_ids(fact, d["time"], d["airport"], d["airline"], d["delay"], d["cancel"])
+    return facts.fact_flights_with_ids(
+        fact, d["time"], d["airport"], d["airline"], d["delay"], d["cancel"],
+        merge_hint_for_delay=hinted, broadcast_cancel=hinted,
+    )
+
+
+def fact_flights_hinted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``fact_flights_with_ids`` planned with explicit join strategies; same rows."""
+    return fact_flights_with_ids(spark, base_dir, hinted=True)
 
 
 def fact_flights_narrow(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,19 @@ def message_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_flight_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _current(spark, base_dir)
+    """Upsert the message log into the current-status table by micro-batches, then read it."""
+    from airledger.session import fresh_dir
+    from airledger.sources.tables import table_path
+    from airledger.streaming import current_status
+    from airledger.streaming.flights_stream import message_stream_from_files
+
+    run = fresh_dir(spark, "current_status")
+    messages = message_stream_from_files(spark, table_path(base_dir, "flight_messages"))
+    current_status.start_current_status_stream(messages, f"{run}/state", f"{run}/_checkpoint", available_now=True).awaitTermination()
+    state = current_status.read_current_state(spark, f"{run}/state")
+    if state is None:
+        return _current(spark, base_dir).limit(0)
+    return plan.latest_flight_status(state)
 
 
 def flight_status_timeline(spark: SparkSession, base_dir: str) -> DataFrame:

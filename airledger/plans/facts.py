@@ -47,8 +47,14 @@ def fact_flights_with_ids(
     dim_delay: DataFrame,
     dim_cancel: DataFrame,
     merge_hint_for_delay: bool = False,
+    broadcast_cancel: bool = False,
 ) -> DataFrame:
-    """Attach the lowest dimension id per natural key; row count equals the fact's."""
+    """Attach the lowest dimension id per natural key; row count equals the fact's.
+
+    ``merge_hint_for_delay`` asks for a sort-merge join with the delay ids and
+    ``broadcast_cancel`` broadcasts the cancellation ids when their count is under the limit;
+    neither changes the rows.
+    """
     time_ids = broadcast_if_small(dim_time.groupBy("FlightDate").agg(F.min("time_id").alias("time_id")))
     airport_ids = broadcast_if_small(dim_airport.groupBy("AirportID").agg(F.min("airport_id").alias("_aid")))
     airline_ids = broadcast_if_small(dim_airline.groupBy(CARRIER).agg(F.min("airline_id").alias("airline_id")))
@@ -64,6 +70,8 @@ def fact_flights_with_ids(
         .groupBy(F.col("fact_key").alias("_jk"))
         .agg(F.min("cancellation_id").alias("cancellation_id"))
     )
+    if broadcast_cancel:
+        cancel_ids = broadcast_if_small(cancel_ids)
 
     out = (
         fact.join(time_ids, "FlightDate", "left")

@@ -32,3 +32,22 @@ def test_lookups_are_broadcast_and_keyed_tables_shuffled_once(spark, sf001):
 def test_rotations_dedup_and_window_share_one_shuffle(spark, sf001):
     plan = _plan(flights.aircraft_rotations(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_hinted_fact_has_the_same_rows_and_a_merge_join(spark, sf001):
+    plain = flights.fact_flights_with_ids(spark, sf001)
+    hinted = flights.fact_flights_hinted(spark, sf001)
+    assert hinted.count() == plain.count() and hinted.exceptAll(plain).count() == 0
+    assert "SortMergeJoin" in hinted._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_published_messages_carry_a_correlation_header(spark, sf001, tmp_path):
+    from airledger.sinks.messages import publish_messages
+
+    encoded = messages.encode_rides(spark, sf001)
+    publish_messages(encoded, "rides", folder=str(tmp_path))
+    back = spark.read.parquet(str(tmp_path / "rides"))
+    rows = back.collect()
+    assert len(rows) == encoded.count()
+    assert all(r["headers"][0]["key"] == "correlation_id" and len(bytes(r["headers"][0]["value"])) == 36 for r in rows)
+    assert len({bytes(r["headers"][0]["value"]) for r in rows}) == len(rows)

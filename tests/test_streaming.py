@@ -36,3 +36,24 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, sf01, tmp_path
     run_once()
     run_once()
     _same(stream.read_flight_files(spark, out), parse_flight_messages(spark.read.parquet(f"{sf01}/flight_messages.parquet")))
+
+
+def test_streamed_upserts_equal_the_batch_current_status(spark, sf01, tmp_path):
+    from airledger.plans import live as plan
+    from airledger.streaming import current_status
+
+    table = pq.read_table(f"{sf01}/flight_messages.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    third = table.num_rows // 3
+    schema = spark.read.parquet(f"{sf01}/flight_messages.parquet").schema
+    state_root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for i, part in enumerate([table.slice(0, third), table.slice(third, third), table.slice(2 * third)]):
+        pq.write_table(part, landing / f"part-{i}.parquet")
+        msgs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
+        current_status.start_current_status_stream(msgs, state_root, ckpt, available_now=True).awaitTermination()
+    assert len(current_status.complete_versions(spark, state_root)) == 3
+    current_status.upsert_batch(spark, state_root, spark.createDataFrame([], schema), 1)
+    got = plan.latest_flight_status(current_status.read_current_state(spark, state_root))
+    want = live.latest_flight_status(spark, sf01)
+    _same(got, want)
