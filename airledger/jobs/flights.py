@@ -25,7 +25,8 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_flight_records(spark, table_path(base_dir, "flight_records"))
 
 
-def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
+def cleaned_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned flights of a data folder, computed lazily from the raw records."""
     return clean(_raw(spark, base_dir))
 
 
@@ -44,55 +45,55 @@ def reconcile_flight_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def airline_yearly_delays(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.airline_yearly_delays(_cleaned(spark, base_dir))
+    return reports.airline_yearly_delays(cleaned_flights(spark, base_dir))
 
 
 def traffic_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.traffic_delay_summary(_cleaned(spark, base_dir))
+    return reports.traffic_delay_summary(cleaned_flights(spark, base_dir))
 
 
 def route_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.route_frequency(_cleaned(spark, base_dir))
+    return reports.route_frequency(cleaned_flights(spark, base_dir))
 
 
 def on_time_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.on_time_rate(_cleaned(spark, base_dir))
+    return reports.on_time_rate(cleaned_flights(spark, base_dir))
 
 
 def delay_cause_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.delay_cause_totals(_cleaned(spark, base_dir))
+    return reports.delay_cause_totals(cleaned_flights(spark, base_dir))
 
 
 def cancellation_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.cancellation_reasons(_cleaned(spark, base_dir))
+    return reports.cancellation_reasons(cleaned_flights(spark, base_dir))
 
 
 def tail_number_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.tail_number_activity(_cleaned(spark, base_dir))
+    return reports.tail_number_activity(cleaned_flights(spark, base_dir))
 
 
 def arrival_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.arrival_delay_quantiles(_cleaned(spark, base_dir))
+    return reports.arrival_delay_quantiles(cleaned_flights(spark, base_dir))
 
 
 def distinct_tails_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.distinct_tails_by_year(_cleaned(spark, base_dir))
+    return reports.distinct_tails_by_year(cleaned_flights(spark, base_dir))
 
 
 def busiest_routes_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.busiest_routes_by_year(_cleaned(spark, base_dir))
+    return reports.busiest_routes_by_year(cleaned_flights(spark, base_dir))
 
 
 def carrier_market_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.carrier_market_share(_cleaned(spark, base_dir))
+    return reports.carrier_market_share(cleaned_flights(spark, base_dir))
 
 
 def worst_delay_airports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.worst_delay_airports(_cleaned(spark, base_dir))
+    return reports.worst_delay_airports(cleaned_flights(spark, base_dir))
 
 
 def weekday_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.weekday_delay_profile(_cleaned(spark, base_dir))
+    return reports.weekday_delay_profile(cleaned_flights(spark, base_dir))
 
 
 def calendar_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,35 +105,35 @@ def diversion_airports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def aircraft_rotations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.aircraft_rotations(_cleaned(spark, base_dir), CLEAN_FLIGHT_COLUMNS)
+    return reports.aircraft_rotations(cleaned_flights(spark, base_dir), CLEAN_FLIGHT_COLUMNS)
 
 
 def airport_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.airport_versions(_cleaned(spark, base_dir))
+    return reports.airport_versions(cleaned_flights(spark, base_dir))
 
 
 def dim_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.dim_time(_cleaned(spark, base_dir))
+    return dims.dim_time(cleaned_flights(spark, base_dir))
 
 
 def dim_airport(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.dim_airport(_cleaned(spark, base_dir))
+    return dims.dim_airport(cleaned_flights(spark, base_dir))
 
 
 def dim_airline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.dim_airline(_cleaned(spark, base_dir))
+    return dims.dim_airline(cleaned_flights(spark, base_dir))
 
 
 def dim_delay(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.dim_delay(_cleaned(spark, base_dir))
+    return dims.dim_delay(cleaned_flights(spark, base_dir))
 
 
 def dim_cancel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.dim_cancel(_cleaned(spark, base_dir))
+    return dims.dim_cancel(cleaned_flights(spark, base_dir))
 
 
 def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    cleaned = _cleaned(spark, base_dir)
+    cleaned = cleaned_flights(spark, base_dir)
     return dims.dimension_key_conflicts(dims.dim_airport(cleaned), dims.dim_airline(cleaned))
 
 
@@ -178,7 +179,7 @@ def read_dimensions(spark: SparkSession, dims_dir: str) -> dict[str, DataFrame]:
 
 def fact_flights(spark: SparkSession, base_dir: str, single_file: bool = False, table_name: str = "fact_flights") -> DataFrame:
     """Build the fact from cleaned flights, write it as Parquet and publish it to the warehouse."""
-    fact = facts.fact_flights(_cleaned(spark, base_dir))
+    fact = facts.fact_flights(cleaned_flights(spark, base_dir))
     out = fresh_dir(spark, "fact_flights") + "/fact"
     layout = fact if single_file else cluster_by_range(fact, ["FlightDate", "fact_key"])
     write_parquet(layout, out, single_file=single_file)
@@ -209,7 +210,7 @@ def fact_flights_hinted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_flights_narrow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return facts.fact_flights_narrow(_cleaned(spark, base_dir))
+    return facts.fact_flights_narrow(cleaned_flights(spark, base_dir))
 
 
 def load_fact_months(spark: SparkSession, records_path: str, fact_path: str, months: list[tuple[int, int]] | None = None) -> None:
@@ -257,7 +258,7 @@ def incremental_fact_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_routes(spark: SparkSession, base_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
     """Routes drawn in proportion to their flight counts (the live producers' route weights)."""
-    return reports.sample_routes(reports.route_frequency(_cleaned(spark, base_dir)), n, seed)
+    return reports.sample_routes(reports.route_frequency(cleaned_flights(spark, base_dir)), n, seed)
 
 
 def publish_outputs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airledger.plans import landing as plan
-from airledger.schemas import FLIGHT_CSV_HEADER, FLIGHT_RECORD_COLUMNS
+from airledger.schemas import FLIGHT_CSV_HEADER
 from airledger.session import fresh_dir
 from airledger.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs.flights import _cleaned
+from airledger.jobs.flights import cleaned_flights
 from airledger.plans import live as plan
 from airledger.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def live_delay_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_delay_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
-    return plan.route_delay_benchmark(_current(spark, base_dir), _cleaned(spark, base_dir))
+    return plan.route_delay_benchmark(_current(spark, base_dir), cleaned_flights(spark, base_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def clean_trips_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_trips_named(spark, base_dir, "all_trips")
 
 
-def _all_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
+def all_cleaned_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both services cleaned and appended, computed lazily without saving."""
     return plan.clean_trips(_raw(spark, base_dir, "green"), "green").unionByName(
         plan.clean_trips(_raw(spark, base_dir, "yellow"), "yellow")
@@ -62,16 +62,16 @@ def trip_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return plan.trip_revenue_by_month(_all_cleaned(spark, base_dir))
+    return plan.trip_revenue_by_month(all_cleaned_trips(spark, base_dir))
 
 
 def zone_pair_flows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return plan.zone_pair_flows(_all_cleaned(spark, base_dir))
+    return plan.zone_pair_flows(all_cleaned_trips(spark, base_dir))
 
 
 def tip_rate_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return plan.tip_rate_by_payment(_all_cleaned(spark, base_dir))
+    return plan.tip_rate_by_payment(all_cleaned_trips(spark, base_dir))
 
 
 def hourly_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return plan.hourly_pickups(_all_cleaned(spark, base_dir))
+    return plan.hourly_pickups(all_cleaned_trips(spark, base_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from airledger.functions.keys import fact_key
 from airledger.operators.dense_ids import assign_dense_ids
-from airledger.plans.flight_reports import AIRPORT_FIELDS, _airport_roles
+from airledger.plans.flight_reports import AIRPORT_FIELDS, airport_roles
 from airledger.plans.flights import CLEANED_FLIGHTS_SQL, cancelled, operated
 from airledger.schemas import CARRIER, DELAY_MEASURES
 
@@ -34,7 +34,7 @@ def dim_time(cleaned: DataFrame) -> DataFrame:
 
 def dim_airport(cleaned: DataFrame) -> DataFrame:
     """Distinct airport description tuples seen as origin or destination, in one scan."""
-    tuples = _airport_roles(cleaned).select(*AIRPORT_FIELDS).distinct()
+    tuples = airport_roles(cleaned).select(*AIRPORT_FIELDS).distinct()
     return assign_dense_ids(tuples, AIRPORT_FIELDS, "airport_id", "int")
 
 

@@ -258,7 +258,7 @@ def aircraft_rotations(cleaned: DataFrame, clean_columns: list[str]) -> DataFram
     return paired.filter(F.col("leg") >= 2).withColumn("same_airport", F.col("prev_dest") == F.col("Origin"))
 
 
-def _airport_roles(cleaned: DataFrame) -> DataFrame:
+def airport_roles(cleaned: DataFrame) -> DataFrame:
     """Both airport description tuples of every cleaned row, in one scan."""
     fields = ["AirportID", "AirportCode", "CityName", "State", "StateFips", "StateName"]
     origin = F.struct(
@@ -277,7 +277,7 @@ AIRPORT_FIELDS = ["AirportID", "AirportCode", "CityName", "State", "StateFips",
 
 def airport_versions(cleaned: DataFrame) -> DataFrame:
     """Each airport description with the dates it was in use, flagging the current one per id."""
-    versions = _airport_roles(cleaned).groupBy(*AIRPORT_FIELDS).agg(
+    versions = airport_roles(cleaned).groupBy(*AIRPORT_FIELDS).agg(
         F.min("FlightDate").alias("valid_from"),
         F.max("FlightDate").alias("valid_to"),
         F.count(F.lit(1)).cast("bigint").alias("flights"),

@@ -6,12 +6,11 @@ reverses that exactly, so decode(encode(rides)) returns the rides.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from airledger.functions.parsing import try_cast
 from airledger.plans.live import RIDES_TOPIC, utf8
-from airledger.schemas import RIDE_FIELDS, RIDE_COLUMNS
-from pyspark.sql import types as T
+from airledger.schemas import RIDE_FIELDS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _RAW_SCHEMA = ", ".join(f"`f{i}` STRING" for i in range(len(RIDE_FIELDS)))
@@ -76,8 +75,6 @@ def decode_rides(messages: DataFrame, key_col: str = "key", value_col: str = "va
     return parsed.select(*(keep or []), "key", *type_ride_fields(fields))
 
 
-RIDE_COLUMN_NAMES = RIDE_COLUMNS
-
 # Ride messages decoded as plain SQL over flight_messages: the reference answer for tests.
 _DECODE_COLUMNS = ",\n  ".join(
     (
