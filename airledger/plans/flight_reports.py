@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from airledger.functions.parsing import iso_weekday
 from airledger.operators.rules import all_pass
+from airledger.operators.sequences import sequence_in_groups
 from airledger.plans.flights import CLEANED_FLIGHTS_SQL, flight_rules, operated
 from airledger.schemas import CARRIER, CLEAN_FLIGHT_COLUMNS
 
@@ -237,25 +238,29 @@ def diversion_airports(raw: DataFrame) -> DataFrame:
 def aircraft_rotations(cleaned: DataFrame, clean_columns: list[str]) -> DataFrame:
     """Each operated leg paired with the same aircraft's previous leg that day.
 
-    The window partition is one aircraft-day, a handful of legs, so the sort inside each
-    partition stays small however large the table grows. Hash-partitioning on the aircraft-day
-    first lets the dedup and the window share that one shuffle.
+    Legs are numbered per aircraft-day in scheduled-departure order. The numbering is done per
+    (aircraft-day, departure hour) and stitched across hours, so even a placeholder tail number
+    carrying a large share of the flights never puts one aircraft-day into a single task; the
+    dedup runs on the same partitioning, so it adds no shuffle.
     """
-    legs = operated(cleaned).filter(F.col("Tail_Number").isNotNull()).repartition("Tail_Number", "FlightDate").distinct()
+    legs = operated(cleaned).filter(F.col("Tail_Number").isNotNull()).withColumn(
+        "_dep_hour", F.floor(F.col("CRSDepTime") / 100)
+    )
+    legs = legs.repartition("Tail_Number", "FlightDate", "_dep_hour").distinct()
     rest = [c for c in clean_columns if c not in ("Tail_Number", "FlightDate", "CRSDepTime")]
-    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(
-        F.col("CRSDepTime").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest]
+    sequenced = sequence_in_groups(
+        legs, ["Tail_Number", "FlightDate"], "_dep_hour", ["CRSDepTime", *rest], ["Dest", "ArrDelay"], "leg"
     )
-    paired = legs.select(
+    return sequenced.filter(F.col("leg") >= 2).select(
         "Tail_Number",
         "FlightDate",
-        F.row_number().over(w).alias("leg"),
+        "leg",
         "Origin",
-        F.lag("Dest").over(w).alias("prev_dest"),
-        F.lag("ArrDelay").over(w).alias("prev_arr_delay"),
+        F.col("prev_Dest").alias("prev_dest"),
+        F.col("prev_ArrDelay").alias("prev_arr_delay"),
         F.col("DepDelay").alias("dep_delay"),
+        (F.col("prev_Dest") == F.col("Origin")).alias("same_airport"),
     )
-    return paired.filter(F.col("leg") >= 2).withColumn("same_airport", F.col("prev_dest") == F.col("Origin"))
 
 
 def airport_roles(cleaned: DataFrame) -> DataFrame:

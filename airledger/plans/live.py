@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from airledger.functions.parsing import iso_instant, lenient_int, utc_date, utc_hour_start
+from airledger.operators.sequences import sequence_in_groups
 from airledger.schemas import (
     ARRIVAL_LEAVES,
     DEPARTURE_LEAVES,
@@ -125,19 +126,27 @@ def latest_flight_status(state: DataFrame) -> DataFrame:
 
 
 def flight_status_timeline(parsed_with_meta: DataFrame) -> DataFrame:
-    """Each flight's status changes in message-time order; the first poll always counts."""
+    """Each flight's status changes in message-time order; the first poll always counts.
+
+    Polls are sequenced per (flight, UTC hour of the message) and stitched across hours, so a
+    flight polled far more often than the rest is still spread over many tasks. Only the change
+    rows, a few per flight, are then numbered per flight.
+    """
     rows = parsed_with_meta.filter(F.col("flight_id").isNotNull() & F.col("flight_status").isNotNull())
-    w = Window.partitionBy("flight_id").orderBy("timestamp", "partition", "offset")
-    changes = rows.select(
+    order = ["timestamp", "partition", "offset"]
+    rows = rows.withColumn("_msg_hour", F.floor(F.unix_seconds("timestamp") / F.lit(3600)))
+    sequenced = sequence_in_groups(rows, ["flight_id"], "_msg_hour", order, ["flight_status"], "_pos")
+    changes = sequenced.filter(
+        F.col("prev_flight_status").isNull() | (F.col("prev_flight_status") != F.col("flight_status"))
+    )
+    w = Window.partitionBy("flight_id").orderBy("_pos")
+    return changes.select(
         "flight_id",
-        F.lag("flight_status").over(w).alias("from_status"),
+        F.row_number().over(w).alias("seq"),
+        F.col("prev_flight_status").alias("from_status"),
         F.col("flight_status").alias("to_status"),
         F.col("timestamp").alias("changed_at"),
-        "partition",
-        "offset",
-    ).filter(F.col("from_status").isNull() | (F.col("from_status") != F.col("to_status")))
-    w2 = Window.partitionBy("flight_id").orderBy("changed_at", "partition", "offset")
-    return changes.select("flight_id", F.row_number().over(w2).alias("seq"), "from_status", "to_status", "changed_at")
+    )
 
 
 def late_poll_report(parsed_with_meta: DataFrame) -> DataFrame:
