@@ -87,3 +87,7 @@ def archive_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.scan_rides(_raw(spark, base_dir))
+
+
+def monthly_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plan.monthly_ingest_report(_raw(spark, base_dir))

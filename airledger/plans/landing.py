@@ -135,3 +135,17 @@ def scan_rides(raw: DataFrame) -> DataFrame:
     files = select_files(raw, "landing/rides/", ".csv")
     lines = file_lines(files, F.decode(F.col("content"), "UTF-8"), [])
     return rides_from_lines(lines)
+
+
+def monthly_ingest_report(raw: DataFrame) -> DataFrame:
+    """What a landing run could not load: archives that would not open, and backfill months
+    with no usable monthly archive, as one table (kind, path, year, month)."""
+    unopened = archive_members(raw).filter(F.col("member").isNull()).select(
+        F.lit("unopened_archive").alias("kind"), "path",
+        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
+    )
+    missing = missing_months(raw).select(
+        F.lit("missing_month").alias("kind"), F.lit(None).cast("string").alias("path"),
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+    )
+    return unopened.unionByName(missing)

@@ -104,6 +104,10 @@ def test_archives_match_python_readers(spark, data_root, folder):
     assert len(months) == 447
     missing = sorted(tuple(r) for r in landing.missing_months(spark, base).collect())
     assert missing == sorted(set(months) - present)
+    report = landing.monthly_ingest_report(spark, base).collect()
+    unopened = sorted(m[0] for m in members if m[1] is None)
+    assert sorted(r["path"] for r in report if r["kind"] == "unopened_archive") == unopened
+    assert sorted((r["year"], r["month"]) for r in report if r["kind"] == "missing_month") == missing
 
 
 def test_compact_refuses_existing_target_and_foreign_headers(spark, sf001, tmp_path):
