@@ -29,7 +29,7 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     other's words. Other columns of ``docs`` are ignored.
     """
     texts = tg.grouped(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "doc_id")
-    shards, block = tg.group_count(docs), max(1, (window + 1) // 2)
+    shards, block = tg.shard_count(docs), max(1, (window + 1) // 2)
 
     def probes(table: pa.Table) -> pa.Table:
         w = words(*utf8(table["text"]))

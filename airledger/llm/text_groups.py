@@ -27,6 +27,11 @@ def group_count(df: DataFrame) -> int:
     return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shard_count(df: DataFrame) -> int:
+    """As many shards as shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def grouped(df: DataFrame, id_col: str) -> DataFrame:
     """The rows dealt into groups by id, shuffled once for all later steps."""
     n = group_count(df)
