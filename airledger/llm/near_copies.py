@@ -3,7 +3,7 @@
 In each of several independent trees a document follows the path that its own minwise tokens
 choose, so two documents stay together at every step with a probability equal to their
 similarity. A node with few documents compares all of them; a larger one compares each document
-with the node's leader and branches again. Comparisons in nodes use short sketches with a wide
+with the node's two leaders and branches again. Comparisons in nodes use short sketches with a wide
 margin. Every pair they let through is then confirmed on the two full shingle sets, and confirmed
 links are joined into components.
 """
@@ -99,8 +99,12 @@ def utf8_bytes(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def candidate_pairs(signatures: DataFrame, floor: float) -> DataFrame:
-    """Pairs (a, b), a < b, that meet in some node of some tree and whose sketches are alike."""
+def candidate_pairs(signatures: DataFrame, floor: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b), a < b, that meet in some node, and the members of nodes that stay large.
+
+    Members of a small node pair up if their sketches are alike; those of a large one pair up with
+    its leaders only.
+    """
     shards = tg.shard_count(signatures)
     path = lambda level: F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, slice(tokens, t * {LEVELS} + 1, {level})))")
     placed = signatures.select("doc_id", "n_shingles", "sketch", F.posexplode(F.arrays_zip(*(path(i + 1).alias(f"p{i}") for i in range(LEVELS)))).alias("tree", "path"))
@@ -108,20 +112,36 @@ def candidate_pairs(signatures: DataFrame, floor: float) -> DataFrame:
     light = signatures.select("doc_id", F.posexplode(F.arrays_zip(*(path(i + 1).alias(f"p{i}") for i in range(LEVELS)))).alias("tree", "path"))
     node, pairs = None, None
     for i in range(LEVELS):
-        # a leader's sketch travels with its id, so that members need no further lookup
+        # the smallest id leads, which joins most copies at once, and so does another that differs by node
         big = (
-            light.groupBy(F.col(f"path.p{i}").alias(f"p{i}")).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias(f"leader{i}"))
+            light.groupBy(F.col(f"path.p{i}").alias(f"p{i}"))
+            .agg(F.count(F.lit(1)).alias("n"), F.array(F.min("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id", f"path.p{i}"))).alias(f"leader{i}"))
             .where(F.col("n") > NODE_DOCUMENTS).drop("n")
         )
         placed = placed.join(big, f"p{i}", "left")
         here = F.when(F.col(f"leader{i}").isNull(), F.col(f"p{i}"))
         node = here if node is None else F.coalesce(node, here)
-    leaders = F.array_distinct(F.array_compact(F.array(*(f"leader{i}" for i in range(LEVELS)))))
+    leaders = F.array_distinct(F.flatten(F.array_compact(F.array(*(f"leader{i}" for i in range(LEVELS))))))
     small = placed.select("doc_id", "n_shingles", "sketch", node.alias("node")).where("node is not null")
     small = small.withColumn("shard", F.pmod("node", F.lit(shards)))
     pairs = small.groupBy("shard").applyInArrow(_pairs_in_nodes(floor), "a long, b long")
-    led = placed.select("doc_id", F.explode(leaders).alias("a")).where("a < doc_id").distinct().select("a", F.col("doc_id").alias("b"))
-    return pairs.union(led).distinct()
+    led = placed.select("doc_id", F.explode(leaders).alias("leader")).where("leader != doc_id")
+    led = led.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+    crowded = placed.where(node.isNull()).select(F.col(f"p{LEVELS - 1}").alias("node"), "doc_id")
+    return pairs.union(led).distinct(), crowded
+
+
+def stray_pairs(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of members of one large node that the first links left in different components.
+
+    Documents stay together in a node through every level only if they are much alike, so nearly
+    all of them share the node's main component; each of the few others meets every member.
+    """
+    named = crowded.join(links, "doc_id", "left").select("node", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
+    main = named.groupBy("node", "part").count().groupBy("node").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    stray = named.join(main, "node").where("part != main").select("node", F.col("doc_id").alias("stray"), F.col("part").alias("stray_part"))
+    met = stray.join(named, "node").where("part != stray_part")
+    return met.select(F.col("stray").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
 def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -204,8 +224,12 @@ def group_near_copies(
     signatures = plain.mapInArrow(run, schema).checkpoint()
     sets = signatures.where("doc_id is not null and n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min_by(F.struct("doc_id", "sketch", "tokens"), "doc_id").alias("first"))
     distinct = sets.select("first.doc_id", "n_shingles", "first.sketch", "first.tokens")
-    pairs = candidate_pairs(distinct, percent / 100)
+    pairs, crowded = candidate_pairs(distinct, percent / 100)
     links = components(confirmed_links(tg.grouped(plain, "doc_id"), pairs, shingle, percent))
+    strays = stray_pairs(crowded, links).checkpoint()
+    asked = strays.select(F.col("a").alias("doc_id")).union(strays.select("b")).distinct()
+    more = confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), strays, shingle, percent)
+    links = components(more.union(links.select("doc_id", "component_id")))
     same = signatures.select("doc_id", "n_shingles", "whole").join(sets.select("whole", "n_shingles", F.col("first.doc_id").alias("first_id")), ["whole", "n_shingles"], "left")
     named = same.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first_id", "doc_id")).otherwise(F.col("doc_id")).alias("first_id"))
     out = named.join(links.select(F.col("doc_id").alias("first_id"), "component_id"), "first_id", "left")
