@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airledger.llm import text_groups as tg
+from airledger.llm.stored import saved
 from airledger.llm.text_arrays import grams, mixed, owners, utf8, words
-from airledger.session import ensure_checkpoint_dir
 
-TREES = 12
+TREES = 10
 LEVELS = 4
 NODE_DOCUMENTS = 48
 _SKETCH = 64
@@ -81,7 +81,7 @@ def _pairs_in_nodes(floor: float):
         node, doc, n = (table[c].to_numpy() for c in ("node", "doc_id", "n_shingles"))
         order = np.lexsort((doc, node))
         node, doc, n = node[order], doc[order], n[order]
-        sketch = utf8_bytes(table["sketch"])[order]
+        sketch = _rows_of_bytes(table["sketch"])[order]
         left, right, step = [], [], 1
         while step < len(node) and (same := np.flatnonzero(node[step:] == node[:-step])).size:
             hit = same[_alike(sketch[same], sketch[same + step], n[same], n[same + step], floor)]
@@ -95,40 +95,31 @@ def _pairs_in_nodes(floor: float):
     return run
 
 
-def utf8_bytes(column: pa.ChunkedArray) -> np.ndarray:
+def _rows_of_bytes(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def candidate_pairs(signatures: DataFrame, floor: float) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b), a < b, that meet in some node, and the members of nodes that stay large.
+def branched(signatures: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Members of small nodes, pairs with the leaders of large ones, members of those that stay large.
 
-    Members of a small node pair up if their sketches are alike; those of a large one pair up with
-    its leaders only.
+    Large nodes are few, so each level's list of them is a small table that joins without a shuffle.
     """
-    shards = tg.shard_count(signatures)
-    path = lambda level: F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, slice(tokens, t * {LEVELS} + 1, {level})))")
-    placed = signatures.select("doc_id", "n_shingles", "sketch", F.posexplode(F.arrays_zip(*(path(i + 1).alias(f"p{i}") for i in range(LEVELS)))).alias("tree", "path"))
-    placed = placed.select("doc_id", "n_shingles", "sketch", *(F.col(f"path.p{i}").alias(f"p{i}") for i in range(LEVELS)))
-    light = signatures.select("doc_id", F.posexplode(F.arrays_zip(*(path(i + 1).alias(f"p{i}") for i in range(LEVELS)))).alias("tree", "path"))
-    node, pairs = None, None
-    for i in range(LEVELS):
+    tree = F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> slice(tokens, t * {LEVELS} + 1, {LEVELS}))")).alias("tree", "way")
+    rows, members, pairs = signatures.select("doc_id", "n_shingles", "sketch", tree), None, None
+    for level in range(1, LEVELS + 1):
+        rows = rows.select("doc_id", "n_shingles", "sketch", "tree", "way", F.xxhash64("tree", F.slice("way", 1, level)).alias("node"))
         # the smallest id leads, which joins most copies at once, and so does another that differs by node
-        big = (
-            light.groupBy(F.col(f"path.p{i}").alias(f"p{i}"))
-            .agg(F.count(F.lit(1)).alias("n"), F.array(F.min("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id", f"path.p{i}"))).alias(f"leader{i}"))
+        crowds = saved(
+            rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("one"), F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("two"))
             .where(F.col("n") > NODE_DOCUMENTS).drop("n")
         )
-        placed = placed.join(big, f"p{i}", "left")
-        here = F.when(F.col(f"leader{i}").isNull(), F.col(f"p{i}"))
-        node = here if node is None else F.coalesce(node, here)
-    leaders = F.array_distinct(F.flatten(F.array_compact(F.array(*(f"leader{i}" for i in range(LEVELS))))))
-    small = placed.select("doc_id", "n_shingles", "sketch", node.alias("node")).where("node is not null")
-    small = small.withColumn("shard", F.pmod("node", F.lit(shards)))
-    pairs = small.groupBy("shard").applyInArrow(_pairs_in_nodes(floor), "a long, b long")
-    led = placed.select("doc_id", F.explode(leaders).alias("leader")).where("leader != doc_id")
-    led = led.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
-    crowded = placed.where(node.isNull()).select(F.col(f"p{LEVELS - 1}").alias("node"), "doc_id")
-    return pairs.union(led).distinct(), crowded
+        small = rows.join(crowds, "node", "left_anti").select("doc_id", "n_shingles", "sketch", "node")
+        members = small if members is None else members.union(small)
+        rows = rows.join(crowds, "node")
+        led = rows.select("doc_id", F.explode(F.array("one", "two")).alias("leader")).where("leader != doc_id")
+        led = led.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+        pairs = led if pairs is None else pairs.union(led)
+    return members, pairs.distinct(), rows.select("node", "doc_id")
 
 
 def stray_pairs(crowded: DataFrame, links: DataFrame) -> DataFrame:
@@ -191,15 +182,14 @@ def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: i
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id, by alternating large and small stars."""
-    ensure_checkpoint_dir(links.sparkSession)
-    links, before = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint(), None
+    links, before = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()), None
     while True:
         both = links.union(links.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
         down = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(down, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
-        links = small.union(down.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        links = saved(small.union(down.select("u", F.col("m").alias("v"))).distinct())
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id"))
@@ -217,16 +207,16 @@ def group_near_copies(
     a null component, and are kept. Rows that repeat an id share its component. Other columns of
     ``docs`` are ignored.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     run, schema = _signatures(shingle)
-    signatures = plain.mapInArrow(run, schema).checkpoint()
+    signatures = saved(plain.mapInArrow(run, schema))
     sets = signatures.where("doc_id is not null and n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min_by(F.struct("doc_id", "sketch", "tokens"), "doc_id").alias("first"))
-    distinct = sets.select("first.doc_id", "n_shingles", "first.sketch", "first.tokens")
-    pairs, crowded = candidate_pairs(distinct, percent / 100)
+    distinct = saved(sets.select("first.doc_id", "n_shingles", "first.sketch", "first.tokens"))
+    members, led, crowded = branched(distinct)
+    shards = members.withColumn("shard", F.pmod("node", F.lit(tg.shard_count(docs)))).groupBy("shard")
+    pairs = shards.applyInArrow(_pairs_in_nodes(percent / 100), "a long, b long").union(led).distinct()
     links = components(confirmed_links(tg.grouped(plain, "doc_id"), pairs, shingle, percent))
-    strays = stray_pairs(crowded, links).checkpoint()
+    strays = saved(stray_pairs(crowded, links))
     asked = strays.select(F.col("a").alias("doc_id")).union(strays.select("b")).distinct()
     more = confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), strays, shingle, percent)
     links = components(more.union(links.select("doc_id", "component_id")))
