@@ -3,13 +3,16 @@
 In each of several independent trees a document follows the path that its own minwise tokens
 choose, so two documents stay together at every step with a probability equal to their
 similarity. A node with few documents compares all of them; a larger one compares each document
-with the node's two leaders and branches again. Comparisons in nodes use short sketches with a wide
-margin. Every pair they let through is then confirmed on the two full shingle sets, and confirmed
-links are joined into components.
+with the node's smallest id and branches again. Comparisons in nodes use short sketches with a wide
+margin. Every pair they let through is then confirmed on the two full shingle sets: first each
+document's pair with its smallest partner, then, of all others, those that still lie in different
+components.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -108,20 +111,23 @@ def branched(signatures: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows, members, pairs = signatures.select("doc_id", "n_shingles", "sketch", tree), None, None
     for level in range(1, LEVELS + 1):
         rows = rows.select("doc_id", "n_shingles", "sketch", "tree", "way", F.xxhash64("tree", F.slice("way", 1, level)).alias("node"))
-        # the smallest id leads, which joins most copies at once, and so does another that differs by node
-        crowds = saved(
-            rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("one"), F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("two"))
-            .where(F.col("n") > NODE_DOCUMENTS).drop("n")
-        )
+        crowds = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a")).where(F.col("n") > NODE_DOCUMENTS).drop("n"))
         small = rows.join(crowds, "node", "left_anti").select("doc_id", "n_shingles", "sketch", "node")
         members = small if members is None else members.union(small)
         rows = rows.join(crowds, "node")
-        led = rows.select("doc_id", F.explode(F.array("one", "two")).alias("leader")).where("leader != doc_id")
-        led = led.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+        led = rows.where("a < doc_id").select("a", F.col("doc_id").alias("b"))
         pairs = led if pairs is None else pairs.union(led)
     return members, pairs.distinct(), rows.select("node", "doc_id")
 
 
+def parted(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose two documents lie in different components."""
+    for c in ("a", "b"):
+        named = links.select(F.col("doc_id").alias(c), F.col("component_id").alias(f"{c}_part"))
+        pairs = pairs.join(named, c, "left").withColumn(f"{c}_part", F.coalesce(f"{c}_part", c))
+    return pairs.where("a_part != b_part").select("a", "b")
+
+
 def stray_pairs(crowded: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs of members of one large node that the first links left in different components.
 
@@ -135,6 +141,15 @@ def stray_pairs(crowded: DataFrame, links: DataFrame) -> DataFrame:
     return met.select(F.col("stray").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
+def _requests(sets: bytes, marks: list[int]):
+    """Take apart what one group sent: an id, its packed set and the partners to compare it with."""
+    at = i = 0
+    while i < len(marks):
+        a, size, n = marks[i : i + 3]
+        yield a, sets[at : at + size], marks[i + 3 : i + 3 + n]
+        at, i = at + size, i + 3 + n
+
+
 def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose full sets meet the threshold: 100 * intersection >= percent * union.
 
@@ -152,27 +167,29 @@ def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: i
         rows = [i for i, d in enumerate(ids) if d in wanted]
         codes, first = shingle_sets(left["text"].take(pa.array(rows, pa.int64())), shingle)
         sets = {ids[r]: tg.short(codes[first[i] : first[i + 1]]) for i, r in enumerate(rows)}
-        return tg.packed([
-            (a % (1 << 31), other, sets[a], np.array([a, *partners], np.int64).tobytes())
-            for other, a, partners in zip(right["other"].to_pylist(), right["a"].to_pylist(), right["partners"].to_pylist(), strict=True) if a in sets
-        ])
+        lists = defaultdict(lambda: ([], []))
+        for other, a, partners in zip(right["other"].to_pylist(), right["a"].to_pylist(), right["partners"].to_pylist(), strict=True):
+            if a in sets:
+                lists[other][0].append(sets[a])
+                lists[other][1].extend([a, len(sets[a]), len(partners), *partners])
+        return tg.packed([(0, other, b"".join(k), np.array(m, np.int64).tobytes()) for other, (k, m) in lists.items()])
 
     def confirm(left: pa.Table, keys: list[bytes], marks: list[bytes]) -> pa.Table:
         links = [np.zeros((2, 0), np.int64)]
         if len(left) and keys:
-            asked = [np.frombuffer(m, np.int64) for m in marks]
-            wanted, ids = set(np.concatenate([m[1:] for m in asked]).tolist()), left["doc_id"].to_pylist()
+            asked = [request for k, m in zip(keys, marks, strict=True) for request in _requests(k, np.frombuffer(m, np.int64).tolist())]
+            wanted, ids = {b for _, _, partners in asked for b in partners}, left["doc_id"].to_pylist()
             rows = [i for i, d in enumerate(ids) if d in wanted]
             codes, first = shingle_sets(left["text"].take(pa.array(rows, pa.int64())), shingle)
             codes, place = (codes >> np.uint64(16)) << np.uint64(16), {ids[r]: i for i, r in enumerate(rows)}
-            for k, m in zip(keys, asked, strict=True):
-                one = tg.unshort(k)
-                for b in m[1:].tolist():
+            for a, packed_set, partners in asked:
+                one = tg.unshort(packed_set)
+                for b in partners:
                     if b in place:
                         other = codes[first[place[b]] : first[place[b] + 1]]
                         both = int((tg.found(one, other) >= 0).sum())
                         if 100 * both >= percent * (len(one) + len(other) - both):
-                            links.append(np.array([[m[0]], [b]]))
+                            links.append(np.array([[a], [b]]))
         a, b = np.concatenate(links, axis=1)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -215,10 +232,12 @@ def group_near_copies(
     members, led, crowded = branched(distinct)
     shards = members.withColumn("shard", F.pmod("node", F.lit(tg.shard_count(docs)))).groupBy("shard")
     pairs = shards.applyInArrow(_pairs_in_nodes(percent / 100), "a long, b long").union(led).distinct()
-    links = components(confirmed_links(tg.grouped(plain, "doc_id"), pairs, shingle, percent))
-    strays = saved(stray_pairs(crowded, links))
-    asked = strays.select(F.col("a").alias("doc_id")).union(strays.select("b")).distinct()
-    more = confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), strays, shingle, percent)
+    pairs = saved(pairs)
+    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = components(confirmed_links(tg.grouped(plain, "doc_id"), nearest, shingle, percent))
+    rest = saved(parted(pairs.join(nearest, ["a", "b"], "left_anti"), links).union(stray_pairs(crowded, links)).distinct())
+    asked = saved(rest.select(F.col("a").alias("doc_id")).union(rest.select("b")).distinct())
+    more = confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), rest, shingle, percent)
     links = components(more.union(links.select("doc_id", "component_id")))
     same = signatures.select("doc_id", "n_shingles", "whole").join(sets.select("whole", "n_shingles", F.col("first.doc_id").alias("first_id")), ["whole", "n_shingles"], "left")
     named = same.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first_id", "doc_id")).otherwise(F.col("doc_id")).alias("first_id"))
