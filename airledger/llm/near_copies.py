@@ -246,6 +246,12 @@ def group_near_copies(
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (component.isNull() | (component == F.col("doc_id"))).alias("kept"))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, with its own columns."""
+    copies = saved(group_near_copies(docs).where("not kept").select("doc_id").distinct())
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among all documents: three-word shingles that overlap by 85 of 100."""
     return group_near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle=3, percent=85)

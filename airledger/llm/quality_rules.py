@@ -91,6 +91,14 @@ def judged(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: s
     return out.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_SCORE))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``judged`` keeps, with their own columns."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    # a filter would be pushed below the counts and compute them once more for each use
+    kept = F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")
+    return judged(docs.select("doc_id", "text", row), labels).select(kept).select("row.*")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and whether it reads like trusted text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")

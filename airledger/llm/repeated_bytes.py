@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from airledger.llm import text_groups as tg
 from airledger.llm.text_arrays import mixed, powers, sums, utf8, window
@@ -96,16 +96,19 @@ def _covered(lefts: np.ndarray, counts: np.ndarray, lengths: np.ndarray, context
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW_BYTES, lead: int = LEAD_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW_BYTES, lead: int = LEAD_BYTES, carry: bool = False
 ) -> DataFrame:
     """One row for each document: its id, n_bytes, n_removed, n_spans and the kept bytes.
 
     A byte of the text's UTF-8 form goes if a string of ``size`` bytes covers it that also stands in
     a document with a smaller id. Spans are the longest runs of removed bytes. A null text is empty.
     A null id counts as the largest; rows that repeat an id are one document when compared. Texts
-    shorter than ``size`` bytes stay whole. Other columns of ``docs`` are ignored.
+    shorter than ``size`` bytes stay whole. With ``carry`` all columns of ``docs`` come along in a
+    struct named ``row``; otherwise the others are ignored. Ids should be unique: a row that repeats
+    an id with another text loses the spans found in either.
     """
-    plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    row = [F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row")] if carry else []
+    plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *row)
     texts, buckets = tg.grouped(plain, "doc_id"), tg.shard_count(docs)
     splitters = _splitters(plain, size, lead, buckets)
 
@@ -160,7 +163,7 @@ def remove_repeated_bytes(
 
     def cleaned(table: pa.Table, keys: list[bytes], _: list[bytes]) -> pa.Table:
         if not len(table):
-            return out.empty_table()
+            return out.empty_table() if not carry else out.append(table.schema.field("row")).empty_table()
         data, offsets = utf8(table["text"])
         own = tg.ids(table, "doc_id")
         gone = np.zeros(len(data), bool)
@@ -179,11 +182,22 @@ def remove_repeated_bytes(
         edge[heads] = gone[heads]
         spans = np.diff(np.concatenate([[0], np.cumsum(edge)])[offsets])
         size_in, size_out = np.diff(offsets), np.diff(cut)
-        return pa.table([table["doc_id"].cast(pa.int64()), pa.array(size_in), pa.array(size_in - size_out), pa.array(spans.astype(np.int64)), pa.array(list(tg.slices(kept, cut)), pa.binary())], schema=out)
+        result = pa.table([table["doc_id"].cast(pa.int64()), pa.array(size_in), pa.array(size_in - size_out), pa.array(spans.astype(np.int64)), pa.array(list(tg.slices(kept, cut)), pa.binary())], schema=out)
+        return result.append_column("row", table["row"]) if carry else result
 
     shared = tg.exchange(tg.per_group(texts, leads), tg.answer_shared)
     spans = tg.exchange(tg.with_answers(texts, shared, suffixes, tg.PACKED), compared)
-    return tg.with_answers(texts, spans, cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = T._parse_datatype_string("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return tg.with_answers(texts, spans, cleaned, T.StructType([*schema.fields, *(plain.schema["row"] for _ in row)]))
+
+
+def without_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """The documents with repeated strings cut out; a character cut in two goes whole."""
+    kept = remove_repeated_bytes(docs, carry=True)
+    whole = F.expr("make_valid_utf8(cast(kept as string))")
+    clean = F.when(F.col("n_removed") > 0, F.replace(whole, F.lit("\ufffd"), F.lit(""))).otherwise(F.col("kept").cast("string"))
+    named = {c: F.col(f"row.`{c}`") for c in docs.columns if c != "text"}
+    return kept.select(*(clean.alias(c) if c == "text" else named[c].alias(c) for c in docs.columns))
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
