@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 BUCKETS = 1 << 16
 #: Labelled documents that the trusted counts use at most: those whose ids hash lowest.
 TRUSTED_DOCUMENTS = 20_000
+#: Occurrences that each bucket has in advance, in trusted text as in the corpus.
+PRIOR_COUNT = 5
 #: Mean log ratio below which a document reads unlike trusted text.
 LEAST_SCORE = -0.11
 _BLANK = r"[\x20\x09-\x0D]+"
@@ -59,7 +61,9 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> list[float]:
-    """Log ratio of each bucket's share in trusted documents to its share in all, add-one smoothed.
+    """Log ratio of each bucket's count in trusted documents to what its share of the corpus predicts.
+
+    ``PRIOR_COUNT`` is added to both, so a bucket with little evidence weighs little.
 
     At most ``TRUSTED_DOCUMENTS`` ids are broadcast; every document counts towards the corpus.
     """
@@ -68,10 +72,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, text_col: str = "text",
     grams = marked.select("__good", F.explode(F.flatten(_buckets(F.col("words")))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("__good").alias("good"), F.count(F.lit(1)).alias("n"))
     rows = {r.bucket: (r.good, r.n) for r in counts.collect()}
-    good, every = (sum(r[i] for r in rows.values()) + BUCKETS for i in (0, 1))
-    if good == BUCKETS:
-        return [0.0] * BUCKETS
-    return [log((g + 1) / good) - log((n + 1) / every) for g, n in (rows.get(i, (0, 0)) for i in range(BUCKETS))]
+    share = sum(r[0] for r in rows.values()) / max(1, sum(r[1] for r in rows.values()))
+    return [log((g + PRIOR_COUNT) / (n * share + PRIOR_COUNT)) for g, n in (rows.get(i, (0, 0)) for i in range(BUCKETS))]
 
 
 def judged(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
