@@ -50,7 +50,7 @@ def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, begin: n
         a = (ahead[-1][: live[t]] @ steps if t else np.tile(begin, (live[t], 1))) * emit[c]
         a /= a.sum(axis=1, keepdims=True)
         ahead.append(a), seen.append(c)
-    back = None
+    back, shares = None, []
     for t in reversed(range(len(ahead))):
         later = np.ones((live[t], len(begin)))
         if back is not None and len(back):
@@ -60,11 +60,13 @@ def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, begin: n
             moves += (joint / scale).T @ back * steps
         share = ahead[t] * later
         share /= share.sum(axis=1, keepdims=True)
-        for k in range(len(begin)):
-            emissions[:, k] += np.bincount(seen[t], share[:, k], CLASSES)
+        shares.append(share)
         back = emit[seen[t]] * later
         back /= back.sum(axis=1, keepdims=True)
         firsts = share.sum(axis=0) if t == 0 else firsts
+    if shares:
+        seen, share = np.concatenate(seen[::-1]), np.concatenate(shares)
+        emissions = np.stack([np.bincount(seen, share[:, k], CLASSES) for k in range(len(begin))], axis=1)
     return emissions, moves, firsts
 
 

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from airledger.llm.text_arrays import owners, utf8, words
-from airledger.llm.text_groups import shard_count
+from airledger.llm.text_groups import found, shard_count
 
 WINDOW_TOKENS = 2048
 END_ID = 1
 #: Words by which a seed looks for neighbours: its rarest that another document of the shard shares.
 QUERY_WORDS = 12
+#: Words whose ids a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 2_000_000
+_seen: dict[str, tuple | None] = {}
 _K1, _B = 1.2, 0.75
 _ROWS = "shard int, doc_id long, doc_tokens long, checks binary, terms binary, counts binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -32,26 +35,33 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    _seen.clear()
     return Tokenizer.from_str(definition)
 
 
 def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of all texts with the end id after each, where each text begins, and its words.
 
-    The tokenizer splits at white space, so each distinct word is encoded once.
+    The tokenizer splits at white space, so each distinct word is encoded once and remembered.
     """
     data, offsets = utf8(texts)
     w = words(data, offsets)
     codes, at, place = np.unique(w.codes, return_index=True, return_inverse=True)
-    plain = [data[a:b].tobytes().decode() for a, b in zip(w.starts[at].tolist(), w.ends[at].tolist(), strict=True)]
-    lists = [e.ids for e in tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-    sizes = np.array([len(x) for x in lists] + [1])
-    pool = np.array([i for x in lists for i in x] + [END_ID], np.uint32)
-    begin = np.cumsum(sizes) - sizes
+    known, begin, sizes, pool = _seen.get("words") or (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.array([END_ID], np.uint32))
+    new = found(codes, known) < 0
+    if new.any():
+        plain = [data[a:b].tobytes().decode() for a, b in zip(w.starts[at[new]].tolist(), w.ends[at[new]].tolist(), strict=True)]
+        lists = [e.ids for e in tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        more = np.array([len(x) for x in lists])
+        known, begin, sizes = np.concatenate([known, codes[new]]), np.concatenate([begin, len(pool) + np.cumsum(more) - more]), np.concatenate([sizes, more])
+        pool, order = np.concatenate([pool, np.array([i for x in lists for i in x], np.uint32)]), np.argsort(known, kind="stable")
+        known, begin, sizes = known[order], begin[order], sizes[order]
+        _seen["words"] = (known, begin, sizes, pool) if len(known) < REMEMBERED_WORDS else None
+    which = found(codes, known)
     order = np.insert(place, w.first[1:], len(codes))
-    size = sizes[order]
+    size = np.append(sizes[which], 1)[order]
     total = np.concatenate([[0], np.cumsum(size)])
-    ids = pool[np.repeat(begin[order] - total[:-1], size) + np.arange(total[-1])]
+    ids = pool[np.repeat(np.append(begin[which], 0)[order] - total[:-1], size) + np.arange(total[-1])]
     return ids, total[w.first + np.arange(len(w.first))], w.codes, w.first
 
 
