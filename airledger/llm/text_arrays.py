@@ -40,7 +40,7 @@ class Words(NamedTuple):
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, kept for the next call."""
-    if len(_tables.get("up", ())) < n:
+    if "up" not in _tables or len(_tables["up"]) < n:
         size = max(n, _SLICE_BYTES + 4096)
         for name, base in (("up", _BASE), ("down", _INVERSE)):
             table = np.full(size, base, np.uint64)
