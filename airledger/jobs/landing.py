@@ -28,9 +28,9 @@ def compact_csv(raw: DataFrame, target: str) -> DataFrame:
     Fails, writing nothing, if any file's header holds a different set of names; the write uses
     the default save mode, so an existing target also fails the job.
     """
-    bad = [r["path"] for r in plan.header_mismatches(raw).select("path").limit(20).collect()]
-    if bad:
-        raise ValueError(f"flight CSVs with a different set of header names: {bad}")
+    count, example = plan.header_mismatches(raw).agg(F.count("path"), F.min("path")).first()
+    if count:
+        raise ValueError(f"{count} flight CSVs have a different set of header names, such as {example}")
     plan.scan_csv_encoded(raw).select(*FLIGHT_CSV_HEADER).write.mode("errorifexists").parquet(target)
     return raw.sparkSession.read.parquet(target)
 
@@ -53,28 +53,23 @@ def ingest_tarballs(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.ingest_tarballs(_raw(spark, base_dir))
 
 
-def run_monthly_ingest(spark: SparkSession, raw: DataFrame, target: str) -> dict:
-    """Write the monthly archives' rows as Parquet partitioned by year and month; report the
-    archives that would not open and the months of the range that have no usable archive."""
-    # The year and month partitions are lower-case twins of the Year and Month data columns,
-    # which only case-sensitive analysis keeps apart; the setting is scoped to this write.
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        plan.ingest_monthly_archives(raw).write.mode("overwrite").partitionBy("year", "month").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
-    unopened = [r["path"] for r in plan.archive_members(raw).filter(F.col("member").isNull()).select("path").collect()]
-    missing = plan.missing_months(raw).count()
-    return {"target": target, "unopened_archives": unopened, "missing_months": missing}
+def run_monthly_ingest(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+    """Write the monthly archives' rows as Parquet partitioned by year and month, and read them back.
+
+    The partitions ``year`` and ``month`` are lower-case twins of the data columns ``Year`` and
+    ``Month``, which only case-sensitive analysis keeps apart. The work and the result belong to a
+    session of their own with that setting, so the caller's session stays as it is.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    rows = plan.ingest_monthly_archives(_raw(session, base_dir))
+    rows.write.mode("overwrite").partitionBy("year", "month").parquet(target)
+    return session.read.schema(rows.schema).parquet(target).select(*(F.col(c) for c in rows.columns))
 
 
 def ingest_monthly_archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the partitioned ingest, then return the typed rows it wrote (recomputed lazily, since
-    reading the dataset back would need case-sensitive analysis for the whole session)."""
-    raw = _raw(spark, base_dir)
-    run_monthly_ingest(spark, raw, fresh_dir(spark, "monthly") + "/flights")
-    return plan.ingest_monthly_archives(raw)
+    """The typed flight rows of all monthly archives; ``monthly_ingest_report`` lists what is missing."""
+    return run_monthly_ingest(spark, base_dir, fresh_dir(spark, "monthly") + "/flights")
 
 
 def missing_months(spark: SparkSession, base_dir: str) -> DataFrame:

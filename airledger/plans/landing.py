@@ -133,7 +133,7 @@ def missing_months(raw: DataFrame) -> DataFrame:
 def scan_rides(raw: DataFrame) -> DataFrame:
     """The ride sample CSVs (UTF-8, header skipped) typed by position."""
     files = select_files(raw, "landing/rides/", ".csv")
-    lines = file_lines(files, F.decode(F.col("content"), "UTF-8"), [])
+    lines = file_lines(files, F.col("content").cast("string"), [])
     return rides_from_lines(lines)
 
 

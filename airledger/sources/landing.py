@@ -1,8 +1,8 @@
 """Landing-zone text files as Spark rows: lines of each file, fields bound by the file's own header.
 
 The input is a binary-file table (``path``, ``content``, ...) as ``spark.read.format('binaryFile')``
-returns it. Each file's text is split into lines on the executors; fields are split by the CSV
-parser (``from_csv``, JVM side) and every target column is looked up by name in that file's
+returns it. Each file's text is split into lines on the executors; fields are split by one
+pattern (JVM side), however many there are, and every target column is looked up by name in that file's
 header, so a file with reordered columns gives the same values as one in order.
 """
 
@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-# Widest CSV line the header binding reads, in fields.
-MAX_FIELDS = 128
-_POSITIONAL = ", ".join(f"`c{i}` STRING" for i in range(MAX_FIELDS))
+# A comma and the field after it: in quotes, where two quotes stand for one, or up to the next comma.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 # Latin-1 is the encoding of the flight report files.
 FLIGHT_CSV_ENCODING = "ISO-8859-1"
@@ -24,19 +23,22 @@ def read_binary_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def csv_fields(line: Column) -> Column:
-    """One CSV line to an array of its fields (quotes removed, empty fields NULL)."""
-    s = F.from_csv(line, _POSITIONAL, {"mode": "PERMISSIVE"})
-    return F.array(*[s[f"c{i}"] for i in range(MAX_FIELDS)])
+    """One CSV line to an array of all its fields (quotes removed, empty fields NULL)."""
+    quoted = lambda x: F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(fields, lambda x: F.when(x.startswith('"') & x.endswith('"') & (F.length(x) > 1), quoted(x)).when(x != "", x))
 
 
 def file_lines(files: DataFrame, text: Column, keep: list[str]) -> DataFrame:
-    """Data lines of each file with their 1-based line number after the header, and the header.
+    """Data lines of each file with their 1-based number after the header, and the header.
 
-    Blank lines (such as the one after the final newline) are dropped.
+    Blank lines (such as the one after the final newline) are dropped and not numbered. Lines are
+    spread over all tasks before anything parses them, so one large file is not one task's work.
     """
     split = files.select(*keep, F.split(text, r"\r?\n").alias("_lines"))
-    exploded = split.select(*keep, F.get(F.col("_lines"), 0).alias("header"), F.posexplode("_lines").alias("line_number", "line"))
-    return exploded.filter((F.col("line_number") > 0) & (F.length("line") > 0))
+    data = F.filter("_lines", lambda x, i: (i > 0) & (F.length(x) > 0))
+    exploded = split.select(*keep, F.get(F.col("_lines"), F.lit(0)).alias("header"), F.posexplode(data).alias("line_number", "line"))
+    return exploded.withColumn("line_number", F.col("line_number") + 1).repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def bind_by_header(lines: DataFrame, names: list[str], keep: list[str]) -> DataFrame:

@@ -126,3 +126,25 @@ def test_compact_refuses_existing_target_and_foreign_headers(spark, sf001, tmp_p
     with pytest.raises(ValueError):
         landing.compact_csv(renamed, str(tmp_path / "other"))
     assert not (tmp_path / "other").exists()
+
+
+def test_csv_lines_of_any_width_quoting_and_blank_lines(spark):
+    from pyspark.sql import functions as F
+
+    from airledger.sources.landing import bind_by_header, file_lines
+
+    # made-up file: 150 columns, doubled quotes around a comma, a field that ends in a backslash, blank lines
+    names = [f"n{i}" for i in range(150)]
+    first = ["1"] * 148 + ['"a ""x"" b, c"', "last"]
+    second = ['"ends in \\"', "next"] + ["2"] * 147 + ["end"]
+    text = "\n".join([",".join(names), "", ",".join(first), "", ",".join(second), ""])
+    lines = file_lines(spark.createDataFrame([(text,)], "t string"), F.col("t"), [])
+    rows = bind_by_header(lines, ["n0", "n1", "n148", "n149"], ["line_number"]).orderBy("line_number").collect()
+    assert [tuple(r) for r in rows] == [(1, "1", "1", 'a "x" b, c', "last"), (2, "ends in \\", "next", "2", "end")]
+
+
+def test_monthly_rows_can_be_written(spark, sf001, tmp_path):
+    rows = landing.ingest_monthly_archives(spark, sf001)
+    rows.write.parquet(str(tmp_path / "rows"))
+    assert {"Year", "year", "Month", "month"} <= set(rows.columns)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
