@@ -54,7 +54,7 @@ def _signatures(shingle: int):
     factors = mixed(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
     def run(batches):
-        for b in batches:
+        for b in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             codes, first = shingle_sets(b.column(1), shingle)
             size, some = np.diff(first), np.flatnonzero(np.diff(first) > 0)
             least = np.zeros((len(size), count), np.uint64)
