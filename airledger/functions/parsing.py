@@ -11,7 +11,9 @@ from pyspark.sql import Column, functions as F
 # A whole number with an optional sign and an optional fraction; group 1 is the integer part.
 _NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 # A trailing UTC designator or numeric offset on an ISO-8601 time.
-_ZONE_PATTERN = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ZONE_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A date, alone or with a time to the minute or finer and an optional offset.
+_ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 
 
 def lenient_int(text: Column) -> Column:
@@ -27,10 +29,19 @@ def try_cast(col: Column, type_name: str) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """ISO-8601 text to a timestamp instant: an offset or 'Z' is honoured; no offset means UTC."""
-    t = F.trim(text)
-    with_zone = F.when(t.rlike(_ZONE_PATTERN), t).otherwise(F.concat(t, F.lit("Z")))
-    return with_zone.try_cast("timestamp")
+    """ISO-8601 text to a timestamp instant: an offset or 'Z' is honoured; no offset means UTC.
+
+    Seconds may be missing, and a date alone is its midnight in UTC. Anything else gives NULL, such
+    as a month without a day or a time without a date.
+    """
+    t = F.upper(F.trim(text))
+    to_second = (
+        F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00")))
+        .when(F.substring(t, 17, 1) == ":", t)
+        .otherwise(F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 6)))
+    )
+    with_zone = F.when(to_second.rlike(_ZONE_PATTERN), to_second).otherwise(F.concat(to_second, F.lit("Z")))
+    return F.when(t.rlike(_ISO_PATTERN), with_zone).try_cast("timestamp")
 
 
 def utc_date(ts: Column) -> Column:

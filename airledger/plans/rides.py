@@ -13,6 +13,7 @@ from airledger.plans.live import RIDES_TOPIC, utf8
 from airledger.schemas import RIDE_FIELDS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _RAW_SCHEMA = ", ".join(f"`f{i}` STRING" for i in range(len(RIDE_FIELDS)))
 
 
@@ -20,7 +21,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.TimestampNTZType):
-        return try_cast(F.trim(text), "timestamp_ntz")
+        return try_cast(F.when(F.trim(text).rlike(_TIME_PATTERN), F.trim(text)), "timestamp_ntz")
     return try_cast(F.trim(text), dtype.simpleString())
 
 

@@ -57,3 +57,26 @@ def test_incremental_merge_equals_batch(spark, sf01):
     full = plan.latest_flight_status(plan.latest_state(parsed))
     assert merged.count() == full.count()
     assert merged.exceptAll(full).count() == 0
+
+
+def test_iso_times_mean_utc_whatever_the_session_time_zone(spark):
+    from airledger.functions.parsing import iso_instant
+    from airledger.plans.rides import type_ride_fields
+    from airledger.schemas import RIDE_FIELDS
+
+    want = {
+        "2026-05-01T10:00": 1777629600, "2026-05-01": 1777593600, "2026-05": None, "10:00:00": None,
+        "2026-05-01T10:00:00.5+02:00": 1777622400, "2026-05-01T10:00-01:00": 1777633200, "2026-05-01T10:00:00z": 1777629600,
+        "2026-13-01": None, "": None,
+    }
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = spark.createDataFrame([(t,) for t in want], "t string")
+        got = {r.t: r.s for r in texts.select("t", F.unix_seconds(iso_instant(F.col("t"))).alias("s")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want
+    day_only = spark.range(1).select(*type_ride_fields([F.lit("2020-01-01")] * len(RIDE_FIELDS))).first()
+    times = [name for name, dtype in RIDE_FIELDS if dtype.simpleString() == "timestamp_ntz"]
+    assert times and all(day_only[name] is None for name in times)
