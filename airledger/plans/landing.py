@@ -99,10 +99,13 @@ def ingest_monthly_archives(raw: DataFrame) -> DataFrame:
     return typed_flight_rows(bound, [F.col("_archive_year").alias("year"), F.col("_archive_month").alias("month")])
 
 
+def archive_files(raw: DataFrame) -> DataFrame:
+    return raw.filter(F.lower(F.col("path")).endswith(".zip") | F.lower(F.col("path")).endswith(".tar.gz"))
+
+
 def archive_members(raw: DataFrame) -> DataFrame:
     """Every member of every zip and tar.gz archive; one NULL row for an archive that will not open."""
-    files = raw.filter(F.lower(F.col("path")).endswith(".zip") | F.lower(F.col("path")).endswith(".tar.gz"))
-    return archives.archive_inventory(files)
+    return archives.archive_inventory(archive_files(raw))
 
 
 def backfill_months(spark) -> DataFrame:
@@ -138,14 +141,11 @@ def scan_rides(raw: DataFrame) -> DataFrame:
 
 
 def monthly_ingest_report(raw: DataFrame) -> DataFrame:
-    """What a landing run could not load: archives that would not open, and backfill months
-    with no usable monthly archive, as one table (kind, path, year, month)."""
-    unopened = archive_members(raw).filter(F.col("member").isNull()).select(
-        F.lit("unopened_archive").alias("kind"), "path",
-        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
-    )
-    missing = missing_months(raw).select(
-        F.lit("missing_month").alias("kind"), F.lit(None).cast("string").alias("path"),
-        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-    )
-    return unopened.unionByName(missing)
+    """What a landing run could not load, as one table (kind, path, year, month, member, lines_read):
+    archives that would not open, CSV members that break off, with the data lines before that, and
+    backfill months with no usable monthly archive."""
+    unopened = archive_members(raw).filter(F.col("member").isNull()).select(F.lit("unopened_archive").alias("kind"), "path")
+    damaged = archives.damaged_members(archive_files(raw)).select(F.lit("damaged_member").alias("kind"), "*")
+    missing = missing_months(raw).select(F.lit("missing_month").alias("kind"), "year", "month")
+    found = unopened.unionByName(damaged, True).unionByName(missing, True)
+    return found.select("kind", "path", "year", "month", "member", "lines_read")

@@ -148,3 +148,21 @@ def test_monthly_rows_can_be_written(spark, sf001, tmp_path):
     rows.write.parquet(str(tmp_path / "rows"))
     assert {"Year", "year", "Month", "month"} <= set(rows.columns)
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_a_damaged_member_gives_no_rows_and_is_reported(spark):
+    from airledger.plans import landing as plan
+    from airledger.sources.archives import archive_csv_lines
+
+    # made-up archive: one sound member, and one whose compressed bytes are overwritten in the middle
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("sound.csv", "Year,Month\n2001,3\n")
+        z.writestr("broken.csv", "Year,Month\n" + "".join(f"{i * 7919 % 100003},{i}\n" for i in range(50_000)))
+    content = bytearray(packed.getvalue())
+    middle = len(content) // 2
+    content[middle : middle + 64] = bytes(64)
+    raw = spark.createDataFrame([("/landing/monthly/2001_3.zip", bytes(content))], "path string, content binary")
+    assert [r.member for r in archive_csv_lines(raw).collect()] == ["sound.csv"]
+    damaged = plan.monthly_ingest_report(raw).filter("kind = 'damaged_member'").collect()
+    assert [r.member for r in damaged] == ["broken.csv"] and 0 <= damaged[0].lines_read <= 50_000
