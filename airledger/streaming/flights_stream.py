@@ -96,5 +96,8 @@ def run_fan_out(
         files_q.awaitTermination()
         table_q.awaitTermination()
     else:
-        spark.streams.awaitAnyTermination()
+        while files_q.isActive and table_q.isActive:
+            files_q.awaitTermination(1)
+        for stopped in (q for q in (files_q, table_q) if not q.isActive):
+            stopped.awaitTermination()  # raises the error of a sink that failed
     return files_q, table_q

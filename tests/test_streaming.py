@@ -57,3 +57,27 @@ def test_streamed_upserts_equal_the_batch_current_status(spark, sf01, tmp_path):
     got = plan.latest_flight_status(current_status.read_current_state(spark, state_root))
     want = live.latest_flight_status(spark, sf01)
     _same(got, want)
+
+
+def test_continuous_fan_out_waits_for_its_own_sinks(spark, sf001, tmp_path):
+    import threading
+    import time
+
+    messages = stream.message_stream_from_files(spark, f"{sf001}/flight_messages.parquet")
+    stream.start_file_sink(stream.parsed_flight_stream(messages), str(tmp_path / "a"), str(tmp_path / "b"), True).awaitTermination()
+    stopped = []
+
+    def stop_one():
+        while len(spark.streams.active) < 2:
+            time.sleep(0.2)
+        time.sleep(3)
+        stopped.append(True)
+        spark.streams.active[0].stop()
+
+    thread = threading.Thread(target=stop_one)
+    thread.start()
+    queries = stream.run_fan_out(spark, messages, str(tmp_path / "files"), "fan_out_waits", str(tmp_path / "checkpoints"))
+    assert stopped
+    thread.join()
+    for query in queries:
+        query.stop()
