@@ -7,7 +7,11 @@ output folder (``spark.airledger.output.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from airledger.operators.layout import cluster_by_range
 from airledger.plans import dimensions as dims
@@ -191,8 +195,7 @@ def fact_flights(spark: SparkSession, base_dir: str, single_file: bool = False,
 def fact_flights_with_ids(spark: SparkSession, base_dir: str, hinted: bool = False) -> DataFrame:
     """The fact with its five dimension ids, dimensions saved and read back by name.
 
-    ``hinted`` plans the joins with explicit strategies (size-checked broadcasts for the lookups
-    and the cancellation ids, a sort-merge join for the delay ids); the rows are the same.
+    ``hinted`` asks for a sort-merge join with the delay ids; the rows are the same.
     """
     dims_dir = fresh_dir(spark, "star")
     build_dimensions(spark, base_dir, ["all"], dims_dir)
@@ -200,7 +203,7 @@ def fact_flights_with_ids(spark: SparkSession, base_dir: str, hinted: bool = Fal
     fact = facts.fact_flights(spark.read.parquet(f"{dims_dir}/_cleaned_flights"))
     return facts.fact_flights_with_ids(
         fact, d["time"], d["airport"], d["airline"], d["delay"], d["cancel"],
-        merge_hint_for_delay=hinted, broadcast_cancel=hinted,
+        merge_hint_for_delay=hinted,
     )
 
 
@@ -217,24 +220,38 @@ def load_fact_months(spark: SparkSession, records_path: str, fact_path: str, mon
     """Load months into the fact table partitioned by year and month, replacing only those months.
 
     With ``months`` None every month in the records is loaded in one job; otherwise only the
-    listed (year, month) pairs are read (the date filter reaches the Parquet scan). Dynamic
+    listed (year, month) pairs are read, by date ranges that the Parquet scan can skip by. Dynamic
     partition overwrite replaces exactly the partitions the load produces, so a rerun of a month
-    never duplicates and a failed load leaves that month as it was.
+    never duplicates and a failed load leaves that month as it was. A listed month that has no
+    valid flights any more is replaced by an empty partition. Spark splits large months over
+    several tasks and files.
     """
     raw = read_flight_records(spark, records_path)
     if months is not None:
-        cond = F.lit(False)
-        for y, m in months:
-            cond = cond | ((F.year("FlightDate") == y) & (F.month("FlightDate") == m))
-        raw = raw.filter(cond)
-    fact = facts.fact_flights(clean(raw)).withColumn("year", F.year("FlightDate")).withColumn("month", F.month("FlightDate"))
+        raw = raw.filter(in_months(months))
+    fact = facts.fact_flights(clean(raw))
+    loaded = Observation("loaded_months")
+    counts = [F.count_if(in_months([month])).alias(f"{month[0]}-{month[1]}") for month in months or []]
+    labelled = fact.observe(loaded, F.count(F.lit(1)).alias("rows"), *counts).select(
+        "*", F.year("FlightDate").alias("year"), F.month("FlightDate").alias("month")
+    )
     (
-        fact.repartition("year", "month")
+        spark.sql("SELECT /*+ REBALANCE(year, month) */ * FROM {fact}", fact=labelled)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(fact_path)
     )
+    for y, m in months or []:
+        if not loaded.get.get(f"{y}-{m}"):
+            spark.createDataFrame([], fact.schema).write.mode("overwrite").parquet(f"{fact_path}/year={y}/month={m}")
+
+
+def in_months(months: list[tuple[int, int]]) -> Column:
+    """Whether FlightDate lies in one of the (year, month) pairs, as ranges of dates."""
+    day = F.col("FlightDate")
+    ranges = [(day >= date(y, m, 1)) & (day < date(y + m // 12, m % 12 + 1, 1)) for y, m in months]
+    return reduce(or_, ranges, F.lit(False))
 
 
 def incremental_fact_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

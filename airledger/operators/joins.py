@@ -1,20 +1,8 @@
-"""Join helpers: size-checked broadcast of lookups, and left joins that cannot skew on NULL keys."""
+"""Join helper: left joins that cannot skew on NULL keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
-
-# Largest lookup, in rows, that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only after counting it; otherwise leave the join to Spark.
-
-    Beyond the limit the planner falls back to a shuffled join (and AQE may still pick a
-    broadcast at run time from measured sizes).
-    """
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+from pyspark.sql import Column, functions as F
 
 
 def spread_null_key(key: Column, salt_cols: list[str]) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from airledger.operators.joins import broadcast_if_small
+from airledger.session import ensure_checkpoint_dir
 
 
 def draw_positions(spark, n: int, seed: int, total: int) -> DataFrame:
@@ -32,7 +32,9 @@ def weighted_draws(items: DataFrame, key_cols: list[str], weight_col: str, n: in
     spark = items.sparkSession
     weighted = items.filter(F.col(weight_col) > 0).select(*key_cols, F.col(weight_col).cast("bigint").alias("_w"))
     running = F.sum("_w").over(Window.orderBy(*key_cols).rowsBetween(Window.unboundedPreceding, 0))
-    ranges = weighted.select(*key_cols, (running - F.col("_w")).alias("_lo"), running.alias("_hi"))
+    ensure_checkpoint_dir(spark)
+    # Kept, so that the total and the draws do not count the items again.
+    ranges = weighted.select(*key_cols, (running - F.col("_w")).alias("_lo"), running.alias("_hi")).checkpoint()
     total_row = ranges.agg(F.max("_hi").alias("t")).first()
     total = int(total_row["t"]) if total_row and total_row["t"] is not None else 0
     if total == 0 or n <= 0:
@@ -43,5 +45,5 @@ def weighted_draws(items: DataFrame, key_cols: list[str], weight_col: str, n: in
         F.explode(F.sequence(F.floor(F.col("_lo") / width), F.floor((F.col("_hi") - 1) / width))).alias("_b"),
     )
     draws = draw_positions(spark, n, seed, total).withColumn("_b", F.floor(F.col("_pos") / width))
-    joined = draws.join(broadcast_if_small(by_bucket), "_b").filter((F.col("_lo") <= F.col("_pos")) & (F.col("_pos") < F.col("_hi")))
+    joined = draws.join(by_bucket, "_b").filter((F.col("_lo") <= F.col("_pos")) & (F.col("_pos") < F.col("_hi")))
     return joined.select("draw", *key_cols)

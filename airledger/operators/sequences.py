@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from airledger.session import ensure_checkpoint_dir
+
 
 def sequence_in_groups(
     df: DataFrame,
@@ -19,39 +21,40 @@ def sequence_in_groups(
     bucket: str,
     order: list[str],
     carry: list[str],
+    keep: list[str],
     position_col: str = "position",
     prev_prefix: str = "prev_",
 ) -> DataFrame:
-    """Add ``position_col`` (1-based within ``keys`` in ascending ``order``, NULLs first) and
+    """The columns ``keep`` with ``position_col`` (1-based within ``keys`` in ascending ``order``, NULLs first) and
     ``prev_<c>`` for each ``c`` in ``carry`` (its value on the preceding row, NULL on the first).
 
     ``bucket`` names a column of ``df`` that is non-decreasing along ``order`` within a group.
-    The rows are shuffled once, on (keys, bucket), for the in-bucket window; the per-bucket
-    table is an aggregation of the input (row count and the carried values of the bucket's
-    last row), combined map-side, so its shuffle carries one row per bucket and partition.
+    The rows are numbered inside their buckets once and kept in a reliable checkpoint; the
+    per-bucket table and the result both start there, so the input is computed once. A
+    NULL key or bucket is a value like any other.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sort = [F.col(c).asc_nulls_first() for c in order]
-    inner = Window.partitionBy(*keys, bucket).orderBy(*sort)
-    rows = df.select(
-        "*",
+    inner = Window.partitionBy("_place").orderBy(*sort)
+    # Structs are never NULL themselves and equal if their fields are, NULLs included.
+    rows = df.withColumn("_place", F.struct(*keys, bucket)).select(
+        "_place",
+        *dict.fromkeys([*keep, *carry]),
         F.row_number().over(inner).alias("_rn"),
         *[F.lag(c).over(inner).alias(f"_lag_{c}") for c in carry],
-    )
-    # Structs compare field by field with NULL lowest, matching the ascending NULLS FIRST order.
-    last = F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
-    across = Window.partitionBy(*keys).orderBy(bucket)
+    ).checkpoint()
+    last = F.max_by(F.struct(*[F.col(c) for c in carry]), "_rn")
+    per_bucket = rows.groupBy("_place").agg(F.max("_rn").alias("_n"), last.alias("_last"))
+    across = Window.partitionBy(*[F.col("_place")[k] for k in keys]).orderBy(F.col("_place")[bucket])
     buckets = per_bucket.select(
-        *keys,
-        bucket,
+        "_place",
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         *[F.lag(F.col("_last")[c]).over(across).alias(f"_carry_{c}") for c in carry],
     )
-    # The bucket table grows with groups x buckets, so it is never broadcast; the rows are already
-    # partitioned and sorted on (keys, bucket) by the window, so a merge join only moves the table.
-    joined = rows.join(buckets.hint("merge"), [*keys, bucket], "inner")
+    # The bucket table grows with groups x buckets, so it is never broadcast.
+    joined = rows.join(buckets.hint("merge"), "_place", "inner")
     return joined.select(
-        *df.columns,
+        *keep,
         (F.col("_offset") + F.col("_rn")).cast("int").alias(position_col),
         *[
             F.when(F.col("_rn") == 1, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prev_prefix}{c}")

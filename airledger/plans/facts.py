@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from airledger.functions.keys import fact_key
-from airledger.operators.joins import broadcast_if_small, spread_null_key
+from airledger.operators.joins import spread_null_key
 from airledger.plans.dimensions import _KEY
 from airledger.plans.flights import CLEANED_FLIGHTS_SQL
 from airledger.schemas import CARRIER, FLIGHT_NO
@@ -47,17 +47,16 @@ def fact_flights_with_ids(
     dim_delay: DataFrame,
     dim_cancel: DataFrame,
     merge_hint_for_delay: bool = False,
-    broadcast_cancel: bool = False,
 ) -> DataFrame:
     """Attach the lowest dimension id per natural key; row count equals the fact's.
 
-    ``merge_hint_for_delay`` asks for a sort-merge join with the delay ids and
-    ``broadcast_cancel`` broadcasts the cancellation ids when their count is under the limit;
-    neither changes the rows.
+    Dates, airports and carriers are broadcast: the calendar and the industry bound them, however
+    many flights there are. Delay and cancellation ids grow with the flights, so Spark chooses those
+    joins by size; ``merge_hint_for_delay`` asks for a sort-merge join with the delay ids.
     """
-    time_ids = broadcast_if_small(dim_time.groupBy("FlightDate").agg(F.min("time_id").alias("time_id")))
-    airport_ids = broadcast_if_small(dim_airport.groupBy("AirportID").agg(F.min("airport_id").alias("_aid")))
-    airline_ids = broadcast_if_small(dim_airline.groupBy(CARRIER).agg(F.min("airline_id").alias("airline_id")))
+    time_ids = F.broadcast(dim_time.groupBy("FlightDate").agg(F.min("time_id").alias("time_id")))
+    airport_ids = F.broadcast(dim_airport.groupBy("AirportID").agg(F.min("airport_id").alias("_aid")))
+    airline_ids = F.broadcast(dim_airline.groupBy(CARRIER).agg(F.min("airline_id").alias("airline_id")))
     delay_ids = (
         dim_delay.filter(F.col("fact_key").isNotNull())
         .groupBy(F.col("fact_key").alias("_jk"))
@@ -70,21 +69,12 @@ def fact_flights_with_ids(
         .groupBy(F.col("fact_key").alias("_jk"))
         .agg(F.min("cancellation_id").alias("cancellation_id"))
     )
-    if broadcast_cancel:
-        cancel_ids = broadcast_if_small(cancel_ids)
+    airports = lambda key, name: airport_ids.select(F.col("AirportID").alias(key), F.col("_aid").alias(name))
 
     out = (
         fact.join(time_ids, "FlightDate", "left")
-        .join(
-            airport_ids.select(F.col("AirportID").alias("OriginAirportID"), F.col("_aid").alias("origin_airport_id")),
-            "OriginAirportID",
-            "left",
-        )
-        .join(
-            airport_ids.select(F.col("AirportID").alias("DestAirportID"), F.col("_aid").alias("dest_airport_id")),
-            "DestAirportID",
-            "left",
-        )
+        .join(airports("OriginAirportID", "origin_airport_id"), "OriginAirportID", "left")
+        .join(airports("DestAirportID", "dest_airport_id"), "DestAirportID", "left")
         .join(airline_ids, CARRIER, "left")
         .withColumn("_jk", spread_null_key(F.col("fact_key"), FACT_COLUMNS))
         .join(delay_ids, "_jk", "left")

@@ -240,8 +240,7 @@ def aircraft_rotations(cleaned: DataFrame, clean_columns: list[str]) -> DataFram
 
     Legs are numbered per aircraft-day in scheduled-departure order. The numbering is done per
     (aircraft-day, departure hour) and stitched across hours, so even a placeholder tail number
-    carrying a large share of the flights never puts one aircraft-day into a single task; the
-    dedup runs on the same partitioning, so it adds no shuffle.
+    carrying a large share of the flights never puts one aircraft-day into a single task.
     """
     legs = operated(cleaned).filter(F.col("Tail_Number").isNotNull()).withColumn(
         "_dep_hour", F.floor(F.col("CRSDepTime") / 100)
@@ -249,7 +248,8 @@ def aircraft_rotations(cleaned: DataFrame, clean_columns: list[str]) -> DataFram
     legs = legs.repartition("Tail_Number", "FlightDate", "_dep_hour").distinct()
     rest = [c for c in clean_columns if c not in ("Tail_Number", "FlightDate", "CRSDepTime")]
     sequenced = sequence_in_groups(
-        legs, ["Tail_Number", "FlightDate"], "_dep_hour", ["CRSDepTime", *rest], ["Dest", "ArrDelay"], "leg"
+        legs, ["Tail_Number", "FlightDate"], "_dep_hour", ["CRSDepTime", *rest], ["Dest", "ArrDelay"],
+        ["Tail_Number", "FlightDate", "Origin", "DepDelay"], "leg",
     )
     return sequenced.filter(F.col("leg") >= 2).select(
         "Tail_Number",

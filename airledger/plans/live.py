@@ -135,7 +135,7 @@ def flight_status_timeline(parsed_with_meta: DataFrame) -> DataFrame:
     rows = parsed_with_meta.filter(F.col("flight_id").isNotNull() & F.col("flight_status").isNotNull())
     order = ["timestamp", "partition", "offset"]
     rows = rows.withColumn("_msg_hour", F.floor(F.unix_seconds("timestamp") / F.lit(3600)))
-    sequenced = sequence_in_groups(rows, ["flight_id"], "_msg_hour", order, ["flight_status"], "_pos")
+    sequenced = sequence_in_groups(rows, ["flight_id"], "_msg_hour", order, ["flight_status"], ["flight_id", "flight_status", "timestamp"], "_pos")
     changes = sequenced.filter(
         F.col("prev_flight_status").isNull() | (F.col("prev_flight_status") != F.col("flight_status"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -64,11 +65,5 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, not yet existing folder path under the output root for one run of a job."""
-    root = output_dir(spark)
-    if "://" not in root:
-        os.makedirs(root, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-    import uuid
-
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new folder path under the output root for one run of a job; Spark creates it on writing."""
+    return f"{output_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"

@@ -130,3 +130,16 @@ def test_incremental_load_replaces_only_the_month(spark, sf001, tmp_path):
     jobs.load_fact_months(spark, records, path, [(2006, 5)])
     jobs.load_fact_months(spark, records, path, [(2006, 5)])
     assert spark.read.parquet(path).count() == before
+
+
+def test_a_month_without_flights_any_more_is_emptied(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    path, day = str(tmp_path / "fact"), F.col("FlightDate")
+    jobs.load_fact_months(spark, f"{sf001}/flight_records.parquet", path)
+    before = spark.read.parquet(path)
+    year, month, n = before.groupBy("year", "month").count().orderBy("year", "month").first()
+    total = before.count()
+    records.filter((F.year(day) != year) | (F.month(day) != month)).write.parquet(str(tmp_path / "records"))
+    jobs.load_fact_months(spark, str(tmp_path / "records"), path, [(year, month)])
+    after = spark.read.parquet(path)
+    assert after.count() == total - n and after.filter((F.col("year") == year) & (F.col("month") == month)).count() == 0

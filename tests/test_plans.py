@@ -1,6 +1,6 @@
 """Physical plans: pruned and filtered scans, broadcast lookups, partial top-k, shared shuffles."""
 
-from airledger.jobs import flights, messages
+from airledger.jobs import flights, live, messages
 from airledger.plans import facts
 
 
@@ -29,12 +29,16 @@ def test_lookups_are_broadcast_and_keyed_tables_shuffled_once(spark, sf001):
     assert df.columns[-len(facts.ID_COLUMNS):] == facts.ID_COLUMNS
 
 
-def test_rotations_shuffle_the_legs_once(spark, sf001):
-    plan = _plan(flights.aircraft_rotations(spark, sf001))
-    # One full shuffle of the legs, shared by the dedup and the in-bucket window; the other
-    # exchanges move the per-bucket table, aggregated map-side first.
-    assert "ENSURE_REQUIREMENTS" in plan and "SortMergeJoin" in plan
-    assert "BroadcastExchange" not in plan
+def test_sequences_start_from_numbered_rows_and_not_from_the_input(spark, sf001):
+    for report in (flights.aircraft_rotations, live.flight_status_timeline):
+        plan = _plan(report(spark, sf001))
+        assert "FileScan" not in plan and "ExistingRDD" in plan and "SortMergeJoin" in plan
+
+
+def test_a_month_is_loaded_by_a_range_of_dates(spark, sf001):
+    january = spark.read.parquet(f"{sf001}/flight_records.parquet").filter(flights.in_months([(2023, 12)]))
+    pushed = _plan(january).split("PushedFilters: ")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(FlightDate,2023-12-01)" in pushed and "LessThan(FlightDate,2024-01-01)" in pushed
 
 
 def test_hinted_fact_has_the_same_rows_and_a_merge_join(spark, sf001):
