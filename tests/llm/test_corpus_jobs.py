@@ -85,6 +85,15 @@ def test_urls(spark):
     assert got[5][2:] == ("org/fr/", "allow") and got[6][2:] == ("example.com/de/", "block")
 
 
+def test_labels_reach_templates_of_other_sites(spark):
+    # hosts and paths are made up for this test
+    known = [f"http://a{i % 3}.net/offers/{100 + i}" for i in range(9)] + [f"http://b.example.net/en/{100 + i}" for i in range(9)]
+    asked = ["http://shop.test/offers/777", "http://shop.test/offers/777/more", "http://shop.test/en/778", "http://shop.test/new/779", None]
+    rows = spark.createDataFrame(list(enumerate(asked + known)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filters.judged_urls(rows).collect()}
+    assert [got[i] for i in range(5)] == [(None, v) for v in ("block", "block", "allow", "allow", "allow")]
+
+
 def test_reader_recovers_after_damage():
     # the archive is damaged on purpose, for this test only
     records = [warc.record(i, f"http://a/{i}", random.Random(i).randbytes(500), None) for i in range(6)]
