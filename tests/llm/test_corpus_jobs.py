@@ -51,6 +51,20 @@ def test_pieces_hold_every_token_once(spark):
     assert max(windows.values()) <= 2048
 
 
+def test_similar_documents_share_windows(spark):
+    # 40 made-up subjects with words of their own; eight documents of each fill one window or two
+    def text(i: int) -> str:
+        draw = random.Random(i)
+        return " ".join(f"s{i % 40}x{draw.randrange(60)}" if draw.random() < 0.5 else f"w{draw.randrange(300)}" for _ in range(60))
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(320)], "doc_id long, text string")
+    windows = {}
+    for p in packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json").collect():
+        windows.setdefault(p.sequence_id, []).append(p.doc_id % 40)
+    alike = [a == b for w in windows.values() for k, a in enumerate(w) for b in w[:k]]
+    assert sum(alike) / len(alike) > 0.5
+
+
 def test_quality_counts_and_empty_tables(spark):
     rows = [*odd_texts(), (6, "a b c x a b c\nline | one\nline | one\n\n", "en")]
     labels = spark.createDataFrame([(4, 1, 0), (5, None, None)], "doc_id long, quality int, toxic int")
