@@ -4,8 +4,8 @@ Documents are sorted by which of some sampled documents they resemble most, seco
 and cut into shards of equal size, so similar ones share a shard and a large group of them fills
 several. Each shard holds an inverted index of its documents' words with BM25 weights; how rare a
 word is, is counted over all documents. Documents longer than a window fill whole windows of their own; what is left of each
-is a seed or a neighbour. Going from long to short, a seed asks the index for its nearest unused
-neighbours and takes those that fit; the longest unused piece that fits fills what remains.
+is a seed or a neighbour. Going from long to short, a seed asks the index with all its words and
+takes the nearest unused neighbours that fit; pieces that share no word with it fill what remains.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from airledger.llm.text_groups import found, shard_count
 
 WINDOW_TOKENS = 2048
 END_ID = 1
-#: Words by which a seed looks for neighbours: its rarest that another document of the shard shares.
-QUERY_WORDS = 12
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 2_000_000
 _seen: dict[str, tuple | None] = {}
@@ -197,7 +195,7 @@ def _measured(definition, window: int):
 
 
 def _index(terms: list[bytes], counts: list[bytes], corpus: Corpus) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """BM25 postings: where each word's begin, their documents and weights; each document's query words."""
+    """BM25 postings: where each word's begin, their documents and weights; each document's words."""
     sizes = np.array([len(c) for c in counts])
     doc = np.repeat(np.arange(len(sizes)), sizes)
     tf = np.frombuffer(b"".join(counts), np.uint8).astype(float)
@@ -206,20 +204,14 @@ def _index(terms: list[bytes], counts: list[bytes], corpus: Corpus) -> tuple[np.
     idf = corpus.rarity(known)
     weight = idf[word] * tf * (_K1 + 1) / (tf + norm[doc])
     order = np.argsort(word, kind="stable")
-    first = np.cumsum(sizes) - sizes
-    rare = np.where(df[word] > 1, df[word], len(sizes) + 1)
-    queries = []
-    for a, n in zip(first.tolist(), sizes.tolist(), strict=True):
-        r = rare[a : a + n]
-        best = np.argpartition(r, QUERY_WORDS)[:QUERY_WORDS] if n > QUERY_WORDS else np.arange(n)
-        queries.append(word[a : a + n][best[r[best] <= len(sizes)]])
-    return np.concatenate([[0], np.cumsum(df)]), doc[order], weight[order], queries
+    return np.concatenate([[0], np.cumsum(df)]), doc[order], weight[order], np.split(word, np.cumsum(sizes)[:-1])
 
 
 def fill_windows(lengths: list[int], terms: list[bytes], counts: list[bytes], window: int, corpus: Corpus) -> list[list[int]]:
     """Put pieces shorter than a window together: a seed, its nearest unused neighbours, then what fits."""
     first, doc, weight, queries = _index(terms, counts, corpus)
-    free, stacks, present, out = [n > 0 for n in lengths], [[] for _ in range(window + 1)], 0, []
+    size_of = np.array(lengths, np.int64)
+    free, stacks, present, out = size_of > 0, [[] for _ in range(window + 1)], 0, []
     order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
     for i in reversed(order):
         if free[i]:
@@ -230,15 +222,16 @@ def fill_windows(lengths: list[int], terms: list[bytes], counts: list[bytes], wi
             continue
         free[seed], row, room = False, [seed], window - lengths[seed]
         if room and len(queries[seed]):
-            spans = [slice(first[q], first[q + 1]) for q in queries[seed]]
-            near, inverse = np.unique(np.concatenate([doc[s] for s in spans]), return_inverse=True)
-            score = np.bincount(inverse, np.concatenate([weight[s] for s in spans]))
-            for i in near[np.argsort(-score, kind="stable")].tolist():
-                if free[i] and lengths[i] <= room:
-                    free[i], room = False, room - lengths[i]
-                    row.append(i)
-                    if not room:
-                        break
+            spans = [slice(a, b) for a, b in zip(first[queries[seed]].tolist(), first[queries[seed] + 1].tolist(), strict=True)]
+            score = np.bincount(np.concatenate([doc[s] for s in spans]), np.concatenate([weight[s] for s in spans]), len(lengths))
+            score[~free] = 0
+            while room:
+                score[size_of > room] = 0
+                i = int(score.argmax())
+                if score[i] <= 0:
+                    break
+                free[i], score[i], room = False, 0, room - lengths[i]
+                row.append(i)
         while room and (size := (present & ((2 << room) - 1)).bit_length() - 1) > 0:
             stack = stacks[size]
             while stack and not free[stack[-1]]:

@@ -65,6 +65,17 @@ def test_similar_documents_share_windows(spark):
     assert sum(alike) / len(alike) > 0.5
 
 
+def test_seeds_look_for_neighbours_with_all_their_words():
+    # made-up word codes: documents 0 and 1 share 40 common words, 0 and each of the others one rare word
+    common = list(range(100, 140))
+    terms = [[*range(1, 13), *common], common, *([i, 200 + i] for i in range(1, 13)), *(common[k % 2 :: 2] for k in range(10))]
+    packed = [np.array(t, np.uint32) << 10 for t in terms]
+    holders = np.bincount(np.concatenate(terms), minlength=1 << 22)
+    corpus = packing.Corpus(len(terms) * 10, float(np.mean([len(t) for t in terms])), holders)
+    windows = packing.fill_windows([60] + [40] * (len(terms) - 1), [t.tobytes() for t in packed], [bytes([1] * len(t)) for t in terms], 100, corpus)
+    assert windows[0] == [0, 1]
+
+
 def test_quality_counts_and_empty_tables(spark):
     rows = [*odd_texts(), (6, "a b c x a b c\nline | one\nline | one\n\n", "en")]
     labels = spark.createDataFrame([(4, 1, 0), (5, None, None)], "doc_id long, quality int, toxic int")
