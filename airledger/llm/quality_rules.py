@@ -4,6 +4,8 @@ Single words and word pairs are hashed into a fixed number of buckets. Two multi
 buckets are counted: one on trusted documents, one on the whole corpus. A document's score is the
 mean log ratio of the two over all its words and pairs, so length does not matter, and every
 document is held against the same threshold. Plain rules on length and repetition come first.
+A few abusive words hardly move a mean, so toxic documents are told by single words instead: those
+whose buckets are far more frequent in labelled toxic text than in trusted text.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ TRUSTED_DOCUMENTS = 20_000
 PRIOR_COUNT = 5
 #: Mean log ratio below which a document reads unlike trusted text.
 LEAST_SCORE = -0.11
+#: Log ratio of a bucket's frequency in toxic text to that in trusted text from which its words count as toxic.
+TOXIC_RATIO = 1.75
+#: Different toxic words with which a document is dropped.
+TOXIC_WORDS = 2
 _BLANK = r"[\x20\x09-\x0D]+"
 
 
@@ -76,21 +82,38 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, text_col: str = "text",
     return [log((g + PRIOR_COUNT) / (n * share + PRIOR_COUNT)) for g, n in (rows.get(i, (0, 0)) for i in range(BUCKETS))]
 
 
+def toxic_buckets(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> list[int]:
+    """Buckets of single words that are far more frequent in labelled toxic text than in trusted text.
+
+    At most ``TRUSTED_DOCUMENTS`` ids of each kind are broadcast.
+    """
+    some = lambda toxic: labels.where("toxic = 1" if toxic else "quality = 1 and coalesce(toxic, 0) = 0").select(F.col(id_col).alias("__id"), F.lit(toxic).alias("toxic")).dropna().distinct().orderBy(F.xxhash64("__id"), "__id").limit(TRUSTED_DOCUMENTS)
+    texts = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text")).join(F.broadcast(some(1).union(some(0))), "__id")
+    found = texts.select("toxic", F.explode(_words(F.col("text"))).alias("word")).select("toxic", F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+    rows = found.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
+    toxic = sum(r.toxic for r in rows)
+    share = toxic / max(1, sum(r.n for r in rows) - toxic)
+    return [r.bucket for r in rows if share and log((r.toxic + 1) / ((r.n - r.toxic) * share + 1)) > TOXIC_RATIO]
+
+
 def judged(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Add the counts of ``text_counts``, base_failed, score and kept to every document.
 
     Labels with quality 1 that are not toxic name the trusted documents; without any, every score is
     0. ``base_failed`` holds for fewer than 50 words or if more than half the words repeat. A document
-    is kept unless it fails that or its score is below ``LEAST_SCORE``. Documents with a null id are
+    is kept unless it fails that, its score is below ``LEAST_SCORE`` or it holds ``TOXIC_WORDS``
+    different toxic words. Documents with a null id are
     judged like the others. The new columns replace others of their names.
     """
     weights = bucket_weights(docs, labels.where("quality = 1 and coalesce(toxic, 0) = 0"), text_col, id_col)
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
-    out = text_counts(docs, text_col)
-    total = F.aggregate(_buckets(F.col("words")), F.lit(0.0), lambda a, b: a + F.get(table, b[0]) + F.get(table, b[1]))
+    toxic = F.lit(toxic_buckets(docs, labels, text_col, id_col)).cast("array<int>")
+    out = text_counts(docs, text_col).withColumn("__buckets", _buckets(F.col("words")))
+    n_toxic = F.size(F.array_intersect(F.transform("__buckets", lambda b: b[0]), toxic))
+    total = F.aggregate("__buckets", F.lit(0.0), lambda a, b: a + F.get(table, b[0]) + F.get(table, b[1]))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    out = out.withColumns({"base_failed": failed, "score": total / F.greatest(F.lit(1), 2 * F.col("n_words"))}).drop("words")
-    return out.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_SCORE))
+    out = out.withColumns({"base_failed": failed, "score": total / F.greatest(F.lit(1), 2 * F.col("n_words")), "__toxic": n_toxic}).drop("words", "__buckets")
+    return out.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_SCORE) & (F.col("__toxic") < TOXIC_WORDS)).drop("__toxic")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -88,6 +88,15 @@ def test_quality_counts_and_empty_tables(spark):
     assert perplexity.judged(docs, labels).where("kept").where("n_words = 0").count() == 0
 
 
+def test_toxic_documents_in_good_prose_are_dropped(spark):
+    # texts and labels are made up for this test; zork and blarg stand for abusive words
+    texts = [" ".join(f"w{(i * 31 + k * k) % 997}" for k in range(200)) + (" zork blarg" if i % 4 == 0 else "") for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality_rules.good_documents(docs, labels).collect()}
+    assert kept == {i for i in range(80) if i % 4}
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     random_state = np.random.default_rng(3)
     begin, steps = random_state.dirichlet(np.ones(3)), random_state.dirichlet(np.ones(3), 3)
