@@ -6,6 +6,7 @@ yields the fingerprint of every window of any length; a final mixing step spread
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -130,3 +131,15 @@ def grams(codes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.
         lo, hi = int(s[0]), int(s[-1]) + n
         out[a : a + len(s)] = window(sums(codes[lo:hi]), s - lo, s - lo + n)
     return out, starts
+
+
+def by_bytes(batches: Iterable[pa.RecordBatch], column: int, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose texts hold about ``limit`` bytes; a longer text stands alone."""
+    for b in batches:
+        size = pc.fill_null(pc.binary_length(b.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        end, at = np.cumsum(size), 0
+        while at < len(b):
+            before = int(end[at - 1]) if at else 0
+            n = max(1, int(np.searchsorted(end, before + limit, "right")) - at)
+            yield b.slice(at, n)
+            at += n
