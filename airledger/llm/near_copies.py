@@ -6,11 +6,13 @@ similarity. A node with few documents compares all of them; a larger one compare
 with the node's smallest id and branches again. Comparisons in nodes use short sketches with a wide
 margin. Every pair they let through is then confirmed on the two full shingle sets: first each
 document's pair with its smallest partner, then, of all others, those that still lie in different
-components.
+components. Nodes that stay large and hold several components branch on, in more trees, until each part is
+small or all of one component, so that no node ever compares all its documents with each other.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -19,16 +21,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airledger.llm import text_groups as tg
 from airledger.llm.stored import saved
-from airledger.llm.text_arrays import grams, mixed, owners, utf8, words
+from airledger.llm.text_arrays import by_bytes, grams, mixed, owners, utf8, words
 
-TREES = 10
 LEVELS = 4
 NODE_DOCUMENTS = 48
+#: Share of pairs right at the threshold that meet in some tree although they branch through all levels.
+RECALL = 0.999
+#: Levels at which large nodes of several components are looked at again, and how many of their documents
+#: are compared at once. ``RECALL`` holds down to the fourth of these levels.
+_DEPTHS = (5, 7, 9, 12, 16, 22, 30)
+_DEEP_DOCUMENTS = 256
 _SKETCH = 64
 #: How far below the threshold a sketch may lie: over four standard errors of 64 samples.
 _MARGIN = 0.2
 
 
+def trees_for(recall: float, similarity: float, levels: int) -> int:
+    """How many trees it takes for this share of pairs to stay together through all levels of one."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - min(similarity, 0.999) ** levels))
+
+
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle fingerprints of each text, and where each text's set begins.
 
@@ -48,13 +60,13 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle: int) -> tuple[np.nd
     return (np.concatenate(sets) if sets else codes), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
-def _signatures(shingle: int):
+def _signatures(shingle: int, tokens: int):
     """Size, fingerprint and minwise tokens of each document's set; the sketch holds their low bytes."""
-    count = max(TREES * LEVELS, _SKETCH)
+    count = max(tokens, _SKETCH)
     factors = mixed(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
     def run(batches):
-        for b in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+        for b in by_bytes(batches, 1, 1 << 20):
             codes, first = shingle_sets(b.column(1), shingle)
             size, some = np.diff(first), np.flatnonzero(np.diff(first) > 0)
             least = np.zeros((len(size), count), np.uint64)
@@ -64,9 +76,9 @@ def _signatures(shingle: int):
                 for i, f in enumerate(factors):
                     least[some, i] = np.minimum.reduceat(codes * f, first[some])
             low = mixed(least[:, :_SKETCH].copy()).astype(np.uint8)
-            paths = mixed(least[:, : TREES * LEVELS].copy()).view(np.int64)
+            paths = mixed(least[:, :tokens].copy()).view(np.int64)
             yield pa.record_batch(
-                [b.column(0), pa.array(size), pa.array(whole.view(np.int64)), pa.array([r.tobytes() for r in low], pa.binary()), pa.FixedSizeListArray.from_arrays(pa.array(paths.ravel()), TREES * LEVELS).cast(pa.list_(pa.int64()))],
+                [b.column(0), pa.array(size), pa.array(whole.view(np.int64)), pa.array([r.tobytes() for r in low], pa.binary()), pa.FixedSizeListArray.from_arrays(pa.array(paths.ravel()), tokens).cast(pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "whole", "sketch", "tokens"],
             )
 
@@ -102,12 +114,12 @@ def _rows_of_bytes(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def branched(signatures: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def branched(signatures: DataFrame, trees: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Members of small nodes, pairs with the leaders of large ones, members of those that stay large.
 
     Large nodes are few, so each level's list of them is a small table that joins without a shuffle.
     """
-    tree = F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> slice(tokens, t * {LEVELS} + 1, {LEVELS}))")).alias("tree", "way")
+    tree = F.posexplode(F.expr(f"transform(sequence(0, {trees - 1}), t -> slice(tokens, t * {LEVELS} + 1, {LEVELS}))")).alias("tree", "way")
     rows, members, pairs = signatures.select("doc_id", "n_shingles", "sketch", tree), None, None
     for level in range(1, LEVELS + 1):
         rows = rows.select("doc_id", "n_shingles", "sketch", "tree", "way", F.xxhash64("tree", F.slice("way", 1, level)).alias("node"))
@@ -128,13 +140,57 @@ def parted(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.where("a_part != b_part").select("a", "b")
 
 
-def stray_pairs(crowded: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of members of one large node that the first links left in different components.
+def _deep_nodes(shingle: int, trees: int):
+    """The node that holds each document at each of the deeper levels of new trees."""
+
+    def run(batches):
+        for b in by_bytes(batches, 1, 1 << 20):
+            codes, first = shingle_sets(b.column(1), shingle)
+            some = np.flatnonzero(np.diff(first) > 0)
+            nodes = np.zeros((len(some), trees, len(_DEPTHS)), np.uint64)
+            for tree in range(trees if len(some) else 0):
+                node = np.full(len(some), tree, np.uint64)
+                for level in range(_DEPTHS[-1]):
+                    factor = mixed(np.array([(tree + 1) << 32 | level], np.uint64))[0] | np.uint64(1)
+                    node = mixed(node * np.uint64(31) + np.minimum.reduceat(codes * factor, first[some]))
+                    if level + 1 in _DEPTHS:
+                        nodes[:, tree, _DEPTHS.index(level + 1)] = node
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(nodes.view(np.int64).ravel()), len(_DEPTHS)).cast(pa.list_(pa.int64()))
+            yield pa.record_batch([b.column(0).take(pa.array(np.repeat(some, trees))), lists], ["doc_id", "nodes"])
+
+    return run
+
+
+def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int, trees: int) -> tuple[DataFrame, DataFrame]:
+    """Small nodes of several components below those that stayed large, and what is large at the last level.
 
-    Documents stay together in a node through every level only if they are much alike, so nearly
-    all of them share the node's main component; each of the few others meets every member.
+    A node whose documents all belong to one component has nothing left to link.
     """
-    named = crowded.join(links, "doc_id", "left").select("node", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
+    part = links.select("doc_id", F.col("component_id").alias("part"))
+    of = lambda rows: rows.join(part, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    several = F.col("low") != F.col("high")
+    sides = (F.min("part").alias("low"), F.max("part").alias("high"))
+    open_nodes = of(crowded).groupBy("node").agg(*sides).where(several).select("node")
+    docs = saved(of(signatures.join(crowded.join(open_nodes, "node").select("doc_id").distinct(), "doc_id").select("doc_id", "n_shingles", "sketch")))
+    own = texts.join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = saved(own.repartition(tg.shard_count(texts)).mapInArrow(_deep_nodes(shingle, trees), "doc_id long, nodes array<long>").join(docs, "doc_id"))
+    members = None
+    for i in range(len(_DEPTHS)):
+        rows = rows.withColumn("node", F.get("nodes", F.lit(i)))
+        nodes = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *sides).where(several).select("node", "n"))
+        small = rows.join(nodes.where(F.col("n") <= _DEEP_DOCUMENTS), "node").select("doc_id", "n_shingles", "sketch", "node")
+        members = small if members is None else members.union(small)
+        rows = rows.join(nodes.where(F.col("n") > _DEEP_DOCUMENTS).select("node"), "node", "left_semi")
+    return members, rows.select("node", "doc_id")
+
+
+def stray_pairs(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of members of one node that lie in different components, one of them outside the main one.
+
+    Documents that stayed together through the last level share nearly all tokens, so nearly all of them
+    are linked by now; each of the few others meets every member.
+    """
+    named = large.join(links, "doc_id", "left").select("node", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
     main = named.groupBy("node", "part").count().groupBy("node").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     stray = named.join(main, "node").where("part != main").select("node", F.col("doc_id").alias("stray"), F.col("part").alias("stray_part"))
     met = stray.join(named, "node").where("part != stray_part")
@@ -225,20 +281,30 @@ def group_near_copies(
     ``docs`` are ignored.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    run, schema = _signatures(shingle)
+    trees = trees_for(RECALL, percent / 100, LEVELS)
+    run, schema = _signatures(shingle, trees * LEVELS)
     signatures = saved(plain.mapInArrow(run, schema))
     sets = signatures.where("doc_id is not null and n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min_by(F.struct("doc_id", "sketch", "tokens"), "doc_id").alias("first"))
     distinct = saved(sets.select("first.doc_id", "n_shingles", "first.sketch", "first.tokens"))
-    members, led, crowded = branched(distinct)
-    shards = members.withColumn("shard", F.pmod("node", F.lit(tg.shard_count(docs)))).groupBy("shard")
-    pairs = shards.applyInArrow(_pairs_in_nodes(percent / 100), "a long, b long").union(led).distinct()
-    pairs = saved(pairs)
+
+    def alike(members: DataFrame) -> DataFrame:
+        shards = members.withColumn("shard", F.pmod("node", F.lit(tg.shard_count(docs)))).groupBy("shard")
+        return shards.applyInArrow(_pairs_in_nodes(percent / 100), "a long, b long")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Links among pairs of different components, confirmed on the texts they name."""
+        asked = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+        return confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), pairs, shingle, percent)
+
+    members, led, crowded = branched(distinct, trees)
+    pairs = saved(alike(members).union(led).distinct())
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = components(confirmed_links(tg.grouped(plain, "doc_id"), nearest, shingle, percent))
-    rest = saved(parted(pairs.join(nearest, ["a", "b"], "left_anti"), links).union(stray_pairs(crowded, links)).distinct())
-    asked = saved(rest.select(F.col("a").alias("doc_id")).union(rest.select("b")).distinct())
-    more = confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), rest, shingle, percent)
+    more = linked(saved(parted(pairs.join(nearest, ["a", "b"], "left_anti"), links)))
     links = components(more.union(links.select("doc_id", "component_id")))
+    members, large = branched_on(plain, distinct, crowded, links, shingle, trees_for(RECALL, percent / 100, _DEPTHS[3]))
+    for pairs in (lambda: parted(alike(members).distinct(), links), lambda: stray_pairs(large, links)):
+        links = components(linked(saved(pairs())).union(links.select("doc_id", "component_id")))
     same = signatures.select("doc_id", "n_shingles", "whole").join(sets.select("whole", "n_shingles", F.col("first.doc_id").alias("first_id")), ["whole", "n_shingles"], "left")
     named = same.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first_id", "doc_id")).otherwise(F.col("doc_id")).alias("first_id"))
     out = named.join(links.select(F.col("doc_id").alias("first_id"), "component_id"), "first_id", "left")

@@ -1,7 +1,10 @@
 """Repeated words, repeated bytes and near copies against brute force on small, odd rows."""
 
+import random
 import re
 
+import numpy as np
+
 from airledger.llm.near_copies import group_near_copies
 from airledger.llm.repeated_bytes import remove_repeated_bytes, without_repeated_bytes
 from airledger.llm.repeated_words import remove_repeated_words
@@ -86,3 +89,26 @@ def test_near_copies(spark):
     got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert as_sorted(tuple(r) for r in got) == as_sorted(want)
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_large_group_with_strays_around_the_threshold(spark):
+    # made-up variants of one text: each changes up to five words, so pairs lie just above and just below 80 in 100
+    draw, base = random.Random(6), prose(5, 150)
+    rows = []
+    for i in range(900):
+        words = list(base)
+        for k in draw.sample(range(150), draw.choice([1, 2, 3, 4, 5])):
+            words[k] = f"v{i}x{k}"
+        rows.append((i, " ".join(words)))
+    sets = [np.array(sorted({hash(tuple(t.split()[k : k + 5])) for k in range(146)})) for _, t in rows]
+    every, place = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros((len(rows), len(every)), np.float32)
+    held[np.repeat(np.arange(len(rows)), [len(s) for s in sets]), place] = 1
+    both, size = held @ held.T, held.sum(axis=1)
+    linked = 100 * both >= 80 * (size[:, None] + size - both)
+    part = np.arange(len(rows))
+    for _ in range(20):
+        part = np.where(linked, part, len(rows)).min(axis=1)
+    assert 3 < len(set(part.tolist())) < 900
+    got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == part.tolist()
