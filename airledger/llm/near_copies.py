@@ -90,15 +90,22 @@ def _alike(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray, floor:
 
 
 def _pairs_in_nodes(floor: float):
-    """All pairs of small nodes whose sketches are alike; a shard holds many nodes."""
+    """Pairs of small nodes that lie in different components and may be linked; a shard holds many nodes.
+
+    Their sketches must be alike, and the shingles that no other document holds must leave enough to share.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         node, doc, n = (table[c].to_numpy() for c in ("node", "doc_id", "n_shingles"))
         order = np.lexsort((doc, node))
         node, doc, n = node[order], doc[order], n[order]
+        own, part = (table[c].to_numpy()[order] for c in ("own", "part"))
         sketch = _rows_of_bytes(table["sketch"])[order]
         left, right, step = [], [], 1
         while step < len(node) and (same := np.flatnonzero(node[step:] == node[:-step])).size:
+            same = same[part[same] != part[same + step]]
+            shared = np.minimum(n[same] - own[same], n[same + step] - own[same + step])
+            same = same[shared >= (floor - 1e-9) * (shared + own[same] + own[same + step])]
             hit = same[_alike(sketch[same], sketch[same + step], n[same], n[same + step], floor)]
             left.append(doc[hit])
             right.append(doc[hit + step])
@@ -161,6 +168,15 @@ def _deep_nodes(shingle: int, trees: int):
     return run
 
 
+def _shingle_rows(shingle: int):
+    def run(batches):
+        for b in by_bytes(batches, 1, 1 << 20):
+            codes, first = shingle_sets(b.column(1), shingle)
+            yield pa.record_batch([b.column(0).take(pa.array(owners(first))), pa.array(codes.view(np.int64))], ["doc_id", "code"])
+
+    return run
+
+
 def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int, trees: int) -> tuple[DataFrame, DataFrame]:
     """Small nodes of several components below those that stayed large, and what is large at the last level.
 
@@ -173,12 +189,15 @@ def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, lin
     open_nodes = of(crowded).groupBy("node").agg(*sides).where(several).select("node")
     docs = saved(of(signatures.join(crowded.join(open_nodes, "node").select("doc_id").distinct(), "doc_id").select("doc_id", "n_shingles", "sketch")))
     own = texts.join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rows = saved(own.repartition(tg.shard_count(texts)).mapInArrow(_deep_nodes(shingle, trees), "doc_id long, nodes array<long>").join(docs, "doc_id"))
+    own = saved(own.select("doc_id", "text").repartition(tg.shard_count(texts)))
+    held = own.mapInArrow(_shingle_rows(shingle), "doc_id long, code long").groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+    docs = docs.join(held.where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")), "doc_id", "left").fillna(0, ["own"])
+    rows = saved(own.mapInArrow(_deep_nodes(shingle, trees), "doc_id long, nodes array<long>").join(docs, "doc_id"))
     members = None
     for i in range(len(_DEPTHS)):
         rows = rows.withColumn("node", F.get("nodes", F.lit(i)))
         nodes = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *sides).where(several).select("node", "n"))
-        small = rows.join(nodes.where(F.col("n") <= _DEEP_DOCUMENTS), "node").select("doc_id", "n_shingles", "sketch", "node")
+        small = rows.join(nodes.where(F.col("n") <= _DEEP_DOCUMENTS), "node").select("doc_id", "n_shingles", "sketch", "node", "own", "part")
         members = small if members is None else members.union(small)
         rows = rows.join(nodes.where(F.col("n") > _DEEP_DOCUMENTS).select("node"), "node", "left_semi")
     return members, rows.select("node", "doc_id")
@@ -297,13 +316,14 @@ def group_near_copies(
         return confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), pairs, shingle, percent)
 
     members, led, crowded = branched(distinct, trees)
+    members = members.select("*", F.lit(0).cast("long").alias("own"), F.col("doc_id").alias("part"))
     pairs = saved(alike(members).union(led).distinct())
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = components(confirmed_links(tg.grouped(plain, "doc_id"), nearest, shingle, percent))
     more = linked(saved(parted(pairs.join(nearest, ["a", "b"], "left_anti"), links)))
     links = components(more.union(links.select("doc_id", "component_id")))
     members, large = branched_on(plain, distinct, crowded, links, shingle, trees_for(RECALL, percent / 100, _DEPTHS[3]))
-    for pairs in (lambda: parted(alike(members).distinct(), links), lambda: stray_pairs(large, links)):
+    for pairs in (lambda: alike(members).distinct(), lambda: stray_pairs(large, links)):
         links = components(linked(saved(pairs())).union(links.select("doc_id", "component_id")))
     same = signatures.select("doc_id", "n_shingles", "whole").join(sets.select("whole", "n_shingles", F.col("first.doc_id").alias("first_id")), ["whole", "n_shingles"], "left")
     named = same.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first_id", "doc_id")).otherwise(F.col("doc_id")).alias("first_id"))
