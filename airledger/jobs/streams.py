@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.session import fresh_dir
+from airledger.sinks import compaction
 from airledger.sinks.warehouse import ensure_database, qualified
 from airledger.sources.tables import table_path
 from airledger.streaming import flights_stream as stream
+from airledger.streaming.hourly_departures import hourly_table, start_hourly_departures
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,3 +46,18 @@ def stream_fan_out(spark: SparkSession, base_dir: str, table_name: str = "live_f
     table = qualified(f"{table_name}_{run.rsplit('-', 1)[-1].lower()}")
     stream.run_fan_out(spark, _messages(spark, base_dir), f"{run}/data", table, f"{run}/_checkpoints", available_now=True)
     return stream.read_flight_files(spark, f"{run}/data")
+
+
+def live_departures_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly departures table after the stream has taken in all messages."""
+    run = fresh_dir(spark, "hourly_departures")
+    start_hourly_departures(_messages(spark, base_dir), f"{run}/table", f"{run}/_checkpoint", available_now=True).awaitTermination()
+    return hourly_table(spark, f"{run}/table").read()
+
+
+def compact_live_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the messages to files, then compact these: rows and files of each flight date."""
+    run = fresh_dir(spark, "compacted")
+    parsed = stream.parsed_flight_stream(_messages(spark, base_dir))
+    stream.start_file_sink(parsed, f"{run}/live", f"{run}/_checkpoint", available_now=True).awaitTermination()
+    return compaction.compact_live_files(spark, f"{run}/live", f"{run}/compacted")

@@ -36,8 +36,12 @@ def key_flight_id(key: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a complete JSON object (NULL or broken text gives false)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object (NULL, broken or further text gives false).
+
+    The parser stops at the object's end, so the text is read as a value that something else follows.
+    """
+    followed = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"whole":1}')))
+    return F.coalesce(text.rlike(r"^\s*\{") & (followed == F.array(F.lit("value"), F.lit("whole"))), F.lit(False))
 
 
 def parse_event(value: Column) -> Column:
@@ -160,13 +164,16 @@ def late_poll_report(parsed_with_meta: DataFrame) -> DataFrame:
     )
 
 
-def live_departures_hourly(parsed: DataFrame) -> DataFrame:
-    """Distinct flights and polls per departure airport and UTC hour of scheduled departure."""
+def live_departures_hourly(parsed: DataFrame, distinct=F.countDistinct) -> DataFrame:
+    """Distinct flights and polls per departure airport and UTC hour of scheduled departure.
+
+    ``distinct`` counts the distinct values of a column; a stream needs one that it can keep as state.
+    """
     rows = parsed.filter(
         F.col("flight_id").isNotNull() & F.col("departure_iata").isNotNull() & F.col("departure_scheduled").isNotNull()
     )
     return rows.groupBy(utc_hour_start(F.col("departure_scheduled")).alias("window_start"), "departure_iata").agg(
-        F.countDistinct("flight_id").cast("bigint").alias("flights"), F.count(F.lit(1)).cast("bigint").alias("polls")
+        distinct("flight_id").cast("bigint").alias("flights"), F.count(F.lit(1)).cast("bigint").alias("polls")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from airledger.functions.parsing import try_cast
-from airledger.plans.live import RIDES_TOPIC, utf8
+from airledger.plans.live import RIDES_TOPIC, is_json_object, utf8
 from airledger.schemas import RIDE_FIELDS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -67,7 +67,7 @@ def decode_rides(messages: DataFrame, key_col: str = "key", value_col: str = "va
     parsed = rides.select(
         *(keep or []),
         try_cast(F.trim(utf8(key_col)), "int").alias("key"),
-        F.from_json(utf8(value_col), _MESSAGE_SCHEMA).alias("_v"),
+        F.when(is_json_object(utf8(value_col)), F.from_json(utf8(value_col), _MESSAGE_SCHEMA)).alias("_v"),
     )
     fields = []
     for name, dtype in RIDE_FIELDS:

@@ -50,9 +50,9 @@ def header_names(header: Column) -> Column:
 
 
 def typed_columns(names_types: list[tuple[str, T.DataType]]) -> list[Column]:
-    """Text columns converted to their declared types; unparsable text gives NULL."""
+    """Text columns converted to their declared types; unparsable text and empty fields, quoted or not, give NULL."""
     return [
-        (F.col(n) if isinstance(t, T.StringType) else F.trim(F.col(n)).try_cast(t.simpleString())).alias(n)
+        (F.nullif(F.col(n), F.lit("")) if isinstance(t, T.StringType) else F.trim(F.col(n)).try_cast(t.simpleString())).alias(n)
         for n, t in names_types
     ]
 

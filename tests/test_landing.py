@@ -166,3 +166,14 @@ def test_a_damaged_member_gives_no_rows_and_is_reported(spark):
     assert [r.member for r in archive_csv_lines(raw).collect()] == ["sound.csv"]
     damaged = plan.monthly_ingest_report(raw).filter("kind = 'damaged_member'").collect()
     assert [r.member for r in damaged] == ["broken.csv"] and 0 <= damaged[0].lines_read <= 50_000
+
+
+def test_quoted_empty_fields_are_null_when_typed(spark):
+    from pyspark.sql import types as T
+
+    from airledger.sources.landing import bind_by_header, typed_columns
+
+    lines = spark.createDataFrame([('"a","b","c"', '"",,"x"')], "header string, line string")
+    bound = bind_by_header(lines, ["a", "b", "c"], [])
+    assert tuple(bound.first()) == ("", None, "x")
+    assert tuple(bound.select(*typed_columns([(n, T.StringType()) for n in "abc"])).first()) == (None, None, "x")
