@@ -116,6 +116,10 @@ def airport_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.airport_versions(cleaned_flights(spark, base_dir))
 
 
+def airport_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.airport_importance(reports.route_frequency(cleaned_flights(spark, base_dir)))
+
+
 def dim_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.dim_time(cleaned_flights(spark, base_dir))
 

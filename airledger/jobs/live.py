@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs.flights import cleaned_flights
 from airledger.plans import live as plan
+from airledger.plans.delay_model import delay_history, delay_model, predict_arrival_delays
+from airledger.session import fresh_dir
 from airledger.sources.tables import read_table
 
 
@@ -31,7 +33,6 @@ def message_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_flight_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the message log into the current-status table by micro-batches, then read it."""
-    from airledger.session import fresh_dir
     from airledger.sources.tables import table_path
     from airledger.streaming import current_status
     from airledger.streaming.flights_stream import message_stream_from_files
@@ -67,3 +68,9 @@ def route_delay_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.duplicate_deliveries(_messages(spark, base_dir))
+
+
+def predict_live_arrival_delays(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Expected arrival delays of all current flights; a model saved at ``model_path`` is used as it is."""
+    model = delay_model(spark, delay_history(cleaned_flights(spark, base_dir)), model_path or fresh_dir(spark, "delay_model") + "/model")
+    return predict_arrival_delays(_current(spark, base_dir), model)

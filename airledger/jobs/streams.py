@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.jobs.flights import cleaned_flights
+from airledger.plans.flight_reports import airports_by_code
+from airledger.plans.live import flights_with_cities, parse_flight_messages
 from airledger.session import fresh_dir
 from airledger.sinks import compaction
 from airledger.sinks.warehouse import ensure_database, qualified
@@ -48,6 +51,18 @@ def stream_fan_out(spark: SparkSession, base_dir: str, table_name: str = "live_f
     return stream.read_flight_files(spark, f"{run}/data")
 
 
+def stream_flights_with_cities(spark: SparkSession, base_dir: str, table_name: str = "live_flights_with_cities") -> DataFrame:
+    """Append live flights with the cities of their airports to a warehouse table."""
+    run = fresh_dir(spark, "live_cities")
+    ensure_database(spark)
+    table = qualified(f"{table_name}_{run.rsplit('-', 1)[-1].lower()}")
+    airports_by_code(cleaned_flights(spark, base_dir)).write.parquet(f"{run}/airports")
+    parsed = parse_flight_messages(_messages(spark, base_dir), keep=["partition", "offset"])
+    with_cities = flights_with_cities(parsed, spark.read.parquet(f"{run}/airports"))
+    stream.start_table_sink(with_cities, table, f"{run}/_checkpoint", available_now=True).awaitTermination()
+    return spark.table(table)
+
+
 def live_departures_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly departures table after the stream has taken in all messages."""
     run = fresh_dir(spark, "hourly_departures")

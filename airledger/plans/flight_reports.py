@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from airledger.functions.parsing import iso_weekday
+from airledger.operators.importance import node_importance
 from airledger.operators.rules import all_pass
 from airledger.operators.sequences import sequence_in_groups
 from airledger.plans.flights import CLEANED_FLIGHTS_SQL, flight_rules, operated
@@ -291,6 +292,21 @@ def airport_versions(cleaned: DataFrame) -> DataFrame:
     return versions.withColumn("is_current", F.coalesce(F.col("valid_to") == latest, F.lit(False)))
 
 
+def airports_by_code(cleaned: DataFrame) -> DataFrame:
+    """One description for each airport code: the one in use last, the first in the dimension's order among equals."""
+    newest = F.struct((-F.unix_date("valid_to")).alias("age"), *AIRPORT_FIELDS)
+    named = airport_versions(cleaned).where(F.col("AirportCode").isNotNull())
+    return named.groupBy("AirportCode").agg(F.min(newest).alias("a")).select("AirportCode", "a.CityName", "a.StateName")
+
+
+def airport_importance(routes: DataFrame) -> DataFrame:
+    """PageRank of every airport in the network of routes, with the flights that leave and reach it."""
+    links = routes.select(F.col("Origin").alias("source"), F.col("Dest").alias("target"), F.col("count").alias("weight"))
+    return node_importance(links).select(
+        F.col("node").alias("airport"), "score", F.col("weight_out").alias("flights_out"), F.col("weight_in").alias("flights_in")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # The same reports as plain SQL over the flight_records table: the reference answers for tests.
 

@@ -177,6 +177,23 @@ def live_departures_hourly(parsed: DataFrame, distinct=F.countDistinct) -> DataF
     )
 
 
+CITY_COLUMNS = [
+    "partition", "offset", "flight_id", "flight_date", "flight_status", "airline_id", "flight_number",
+    *[f"{side}_{c}" for side in ("departure", "arrival") for c in ("iata", "city", "state", "scheduled", "delay")],
+]
+
+
+def flights_with_cities(parsed: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add city and state of both airports; ``airports`` has one row for each code, so no row is added or dropped.
+
+    The world's airports bound the lookup, so it is broadcast.
+    """
+    for side in ("departure", "arrival"):
+        named = airports.select(F.col("AirportCode").alias(f"{side}_iata"), F.col("CityName").alias(f"{side}_city"), F.col("StateName").alias(f"{side}_state"))
+        parsed = parsed.join(F.broadcast(named), f"{side}_iata", "left")
+    return parsed.select(*CITY_COLUMNS)
+
+
 def live_delay_by_airport(current: DataFrame) -> DataFrame:
     """Current delay picture per departure airport from one row per flight."""
     return (

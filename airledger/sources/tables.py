@@ -12,8 +12,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``{base_dir}/{name}.parquet``; Parquet carries its own schema and pushes filters down."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table registered in the session catalog (the warehouse side of the pipeline)."""
-    return spark.table(name)
