@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airledger.llm import text_groups as tg
-from airledger.llm.text_arrays import utf8, words
+from airledger.llm.text_arrays import by_bytes, utf8, words
 
 STATES = 6
 CLASSES = 1 << 16
 ROUNDS = 5
 _STRETCH = 64
 _BLOCKS = 16
+#: Tasks' counts are summed in so many parts for each block of classes, then these.
+_FIRST_SUMS = 32
+_SLICE_BYTES = 1 << 21
 _END = np.uint64(0x5EED5EED5EED5EED)
 _SHIFT = np.uint64(48)
 
@@ -38,16 +42,19 @@ def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, np.minimum(_STRETCH, np.repeat(first[1:], count) - start), head
 
 
-def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, begin: np.ndarray, steps: np.ndarray, emit: np.ndarray):
-    """Expected emissions, transitions and first states of stretches under the current model."""
+def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, heads: np.ndarray, begin: np.ndarray, usual: np.ndarray, steps: np.ndarray, emit: np.ndarray):
+    """Expected emissions, transitions and first states of stretches under the current model.
+
+    Only stretches at the head of a text tell about first states; the others start from the usual ones.
+    """
     emissions, moves, firsts = np.zeros((CLASSES, len(begin))), np.zeros_like(steps), np.zeros_like(begin)
     order = np.argsort(-size, kind="stable")
-    start, size = start[order], size[order]
+    start, size, heads = start[order], size[order], heads[order]
     live = np.searchsorted(-size, -np.arange(1, _STRETCH + 1), "right")
     ahead, seen = [], []
     for t in range(int(size[0]) if len(size) else 0):
         c = classes[start[: live[t]] + t]
-        a = (ahead[-1][: live[t]] @ steps if t else np.tile(begin, (live[t], 1))) * emit[c]
+        a = (ahead[-1][: live[t]] @ steps if t else np.where(heads[:, None], begin, usual)) * emit[c]
         a /= a.sum(axis=1, keepdims=True)
         ahead.append(a), seen.append(c)
     back, shares = None, []
@@ -63,7 +70,7 @@ def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, begin: n
         shares.append(share)
         back = emit[seen[t]] * later
         back /= back.sum(axis=1, keepdims=True)
-        firsts = share.sum(axis=0) if t == 0 else firsts
+        firsts = share[heads].sum(axis=0) if t == 0 else firsts
     if shares:
         seen, share = np.concatenate(seen[::-1]), np.concatenate(shares)
         emissions = np.stack([np.bincount(seen, share[:, k], CLASSES) for k in range(len(begin))], axis=1)
@@ -78,31 +85,33 @@ def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tuple
     sc, random = texts.sparkSession.sparkContext, np.random.default_rng(7)
     begin, steps = np.full(states, 1 / states), np.full((states, states), 0.05 / max(1, states - 1))
     np.fill_diagonal(steps, 0.95 if states > 1 else 1.0)
-    emit = np.exp(random.normal(0, 0.5, (CLASSES, states)))
+    emit, usual = np.exp(random.normal(0, 0.5, (CLASSES, states))), begin
     for _ in range(rounds):
-        model = sc.broadcast((begin, steps, emit / emit.sum(axis=0)))
+        model = sc.broadcast((begin, usual, steps, emit / emit.sum(axis=0)))
 
         def count(batches, model=model):
             total = None
-            for batch in batches:
-                for at in range(0, len(batch), 1000):
-                    codes, first = _sequences(batch.column(0).slice(at, 1000))
-                    start, size, _ = _stretches(first)
-                    part = _expected((codes >> _SHIFT).astype(np.int64), start, size, *model.value)
-                    total = part if total is None else tuple(a + b for a, b in zip(total, part, strict=True))
+            for batch in by_bytes(batches, 0, _SLICE_BYTES):
+                codes, first = _sequences(batch.column(0))
+                start, size, _ = _stretches(first)
+                part = _expected((codes >> _SHIFT).astype(np.int64), start, size, np.isin(start, first), *model.value)
+                total = part if total is None else tuple(a + b for a, b in zip(total, part, strict=True))
             if total is not None:
                 blocks = [b.tobytes() for b in np.split(total[0], _BLOCKS)] + [np.vstack([total[1], total[2]]).tobytes()]
-                yield pa.record_batch([pa.array(range(_BLOCKS + 1), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
+                some = TaskContext.get().partitionId() % _FIRST_SUMS
+                yield pa.record_batch([pa.array(range(_BLOCKS + 1), pa.int32()), pa.array([some] * (_BLOCKS + 1), pa.int32()), pa.array(blocks, pa.binary())], ["block", "some", "counts"])
 
         def add(table: pa.Table) -> pa.Table:
             total = sum(np.frombuffer(raw.as_buffer()) for raw in table["counts"])
-            return pa.table([table["block"][:1], pa.array([total.tobytes()], pa.binary())], names=["block", "counts"])
+            return pa.table([table["block"][:1], table["some"][:1], pa.array([total.tobytes()], pa.binary())], names=["block", "some", "counts"])
 
-        sums = texts.select("text").mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary")
+        sums, kind = texts.select("text"), "block int, some int, counts binary"
+        sums = sums.mapInArrow(count, kind).groupBy("block", "some").applyInArrow(add, kind).groupBy("block").applyInArrow(add, kind)
         got = {r.block: np.frombuffer(bytes(r.counts)) for r in sums.collect()}
         if not got:
             break
         emit = np.concatenate([got[i] for i in range(_BLOCKS)]).reshape(CLASSES, states) + 0.01
+        usual = emit.sum(axis=0) / emit.sum()
         moves = got[_BLOCKS].reshape(states + 1, states) + 0.01
         steps, begin = moves[:-1] / moves[:-1].sum(axis=1, keepdims=True), moves[-1] / moves[-1].sum()
     return begin, steps, emit / emit.sum(axis=0)
@@ -117,13 +126,14 @@ def log_likelihood(classes: np.ndarray, first: np.ndarray, begin: np.ndarray, st
     for t in range(int(size.max()) if len(size) else 0):
         n = live[t]
         m = (matrix[:n].reshape(-1, states) @ steps).reshape(n, states, states) * emit[classes[start[:n] + t]][:, None, :]
+        if t == 0:  # a text's first word follows no transition
+            m = np.where(np.isin(start, first)[:, None, None], np.eye(states) * emit[classes[start]][:, None, :], m)
         scale = m.max(axis=(1, 2))
         matrix[:n] = m / scale[:, None, None]
         logs[:n] += np.log(scale)
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    # a stretch steps before it emits, so the first one starts from what steps to the first states
-    state = np.tile(np.linalg.solve(steps.T, begin), (len(first) - 1, 1))
+    state = np.tile(begin, (len(first) - 1, 1))
     out = np.zeros(len(first) - 1)
     for j in range(int(np.diff(head).max()) if len(first) > 1 else 0):
         on = np.flatnonzero(np.diff(head) > j)
@@ -180,14 +190,13 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         known, counts = tg.joined(keys), tg.joined(marks, np.int64)
         order = np.argsort(known)
         known, counts = known[order], counts[order]
-        for at in range(0, len(table), 1000):
-            rows = table.slice(at, 1000)
+        for rows in by_bytes(table.to_batches(), table.schema.get_field_index("text"), _SLICE_BYTES):
             codes, first = _sequences(rows["text"])
             classes, c = (codes >> _SHIFT).astype(np.int64), counts[tg.found(codes, known)]
             per_text = lambda x: np.add.reduceat(x, first[:-1])
             base = per_text(np.log10((c + 1) / (total + kinds + 1)))
             score = log_likelihood(classes, first, start, move, out) / np.log(10) + per_text(np.log10((c + 1) / room[classes]))
-            parts.append([rows["doc_id"].combine_chunks(), rows["held_out"].combine_chunks(), np.diff(first), per_text((c > 0).astype(np.int64)), np.full(len(rows), total), base, score])
+            parts.append([rows["doc_id"], rows["held_out"], np.diff(first), per_text((c > 0).astype(np.int64)), np.full(len(rows), total), base, score])
         columns = zip(*parts, strict=True) if parts else [[] for _ in names]
         return pa.table([pa.chunked_array([pa.array(x, t) if isinstance(x, np.ndarray) else x for x in c], t) for c, t in zip(columns, types, strict=True)], names=names)
 
