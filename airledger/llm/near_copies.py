@@ -2,8 +2,8 @@
 
 In each of several independent trees a document follows the path that its own minwise tokens
 choose, so two documents stay together at every step with a probability equal to their
-similarity. A node with few documents compares all of them; a larger one compares each document
-with the node's smallest id and branches again. Comparisons in nodes use short sketches with a wide
+similarity. A node with few documents compares all of them; a larger one branches again, and if it
+is still large after the last level, compares each document with the smallest id. Comparisons in nodes use short sketches with a wide
 margin. Every pair they let through is then confirmed on the two full shingle sets: first each
 document's pair with its smallest partner, then, of all others, those that still lie in different
 components. Nodes that stay large and hold several components branch on, in more trees, until each part is
@@ -127,16 +127,15 @@ def branched(signatures: DataFrame, trees: int) -> tuple[DataFrame, DataFrame, D
     Large nodes are few, so each level's list of them is a small table that joins without a shuffle.
     """
     tree = F.posexplode(F.expr(f"transform(sequence(0, {trees - 1}), t -> slice(tokens, t * {LEVELS} + 1, {LEVELS}))")).alias("tree", "way")
-    rows, members, pairs = signatures.select("doc_id", "n_shingles", "sketch", tree), None, None
+    rows, members = signatures.select("doc_id", "n_shingles", "sketch", tree), None
     for level in range(1, LEVELS + 1):
         rows = rows.select("doc_id", "n_shingles", "sketch", "tree", "way", F.xxhash64("tree", F.slice("way", 1, level)).alias("node"))
         crowds = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a")).where(F.col("n") > NODE_DOCUMENTS).drop("n"))
         small = rows.join(crowds, "node", "left_anti").select("doc_id", "n_shingles", "sketch", "node")
         members = small if members is None else members.union(small)
-        rows = rows.join(crowds, "node")
-        led = rows.where("a < doc_id").select("a", F.col("doc_id").alias("b"))
-        pairs = led if pairs is None else pairs.union(led)
-    return members, pairs.distinct(), rows.select("node", "doc_id")
+        rows = rows.join(crowds, "node", "left_semi")
+    led = rows.select("node", "doc_id").join(crowds, "node").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
+    return members, led.distinct(), rows.select("node", "doc_id")
 
 
 def parted(pairs: DataFrame, links: DataFrame) -> DataFrame:
