@@ -198,7 +198,10 @@ def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, lin
         nodes = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *sides).where(several).select("node", "n"))
         small = rows.join(nodes.where(F.col("n") <= _DEEP_DOCUMENTS), "node").select("doc_id", "n_shingles", "sketch", "node", "own", "part")
         members = small if members is None else members.union(small)
-        rows = rows.join(nodes.where(F.col("n") > _DEEP_DOCUMENTS).select("node"), "node", "left_semi")
+        large = nodes.where(F.col("n") > _DEEP_DOCUMENTS).select("node")
+        if large.isEmpty():
+            return members, rows.where("false").select("node", "doc_id")
+        rows = saved(rows.join(large, "node", "left_semi"))
     return members, rows.select("node", "doc_id")
 
 
