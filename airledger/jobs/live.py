@@ -39,11 +39,8 @@ def latest_flight_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
     run = fresh_dir(spark, "current_status")
     messages = message_stream_from_files(spark, table_path(base_dir, "flight_messages"))
-    current_status.start_current_status_stream(messages, f"{run}/state", f"{run}/_checkpoint", available_now=True).awaitTermination()
-    state = current_status.read_current_state(spark, f"{run}/state")
-    if state is None:
-        return _current(spark, base_dir).limit(0)
-    return plan.latest_flight_status(state)
+    current_status.start_current_status_stream(messages, f"{run}/table", f"{run}/_checkpoint", available_now=True).awaitTermination()
+    return plan.latest_flight_status(current_status.status_table(spark, f"{run}/table").read())
 
 
 def flight_status_timeline(spark: SparkSession, base_dir: str) -> DataFrame:

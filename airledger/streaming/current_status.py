@@ -1,71 +1,43 @@
 """The current-status table kept up to date from the message stream by micro-batch upserts.
 
-Each micro-batch is folded into the previous state with ``merge_latest`` (newest poll per
-flight, polls summed) and written as a new version folder named after the batch id. A batch
-replayed after a failure finds its version already complete and does nothing, so the table
-moves exactly once per batch; readers take the highest complete version. The state holds one
-row per flight, so each version is bounded by the live flights, not by the messages.
+Flights are dealt into buckets by their id. Each micro-batch is reduced to one row per flight (newest
+poll, polls counted) and folded into the buckets that hold these flights; the other buckets keep their
+files. A batch that runs again after a failure finds its version in place and does nothing, so each poll
+counts once. The files that a batch replaces are deleted one batch later, so the table's size
+follows the flights, not the batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from airledger.plans.live import MESSAGE_META, latest_state, merge_latest, parse_flight_messages
-from airledger.streaming.flights_stream import TRIGGER_SECONDS
+from airledger.schemas import LIVE_FLIGHT_SCHEMA
+from airledger.sinks.parts import PartedTable
+from airledger.streaming.flights_stream import _trigger
 
-_PREFIX = "v="
+#: Buckets of a new table. More buckets make small batches cheaper and large ones write more files.
+BUCKETS = 32
+STATE_SCHEMA = StructType(LIVE_FLIGHT_SCHEMA.fields).add("timestamp", "timestamp").add("partition", "integer").add("offset", "long").add("polls", "long")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def status_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> PartedTable:
+    """The table below ``root``, one row for each flight; ``buckets`` must stay the same for all its writers."""
+    return PartedTable(spark, root, "bucket", F.pmod(F.xxhash64("flight_id"), F.lit(buckets)), STATE_SCHEMA)
 
 
-def complete_versions(spark: SparkSession, state_root: str) -> list[int]:
-    """Version numbers whose folder holds a ``_SUCCESS`` marker, ascending."""
-    jvm, fs, root = _fs(spark, state_root)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
-
-
-def version_path(state_root: str, version: int) -> str:
-    return f"{state_root.rstrip('/')}/{_PREFIX}{version:012d}"
-
-
-def read_current_state(spark: SparkSession, state_root: str) -> DataFrame | None:
-    versions = complete_versions(spark, state_root)
-    return spark.read.parquet(version_path(state_root, versions[-1])) if versions else None
-
-
-def upsert_batch(spark: SparkSession, state_root: str, parsed_batch: DataFrame, batch_id: int) -> None:
-    """Fold one batch of parsed messages (with timestamp, partition, offset) into the state."""
-    done = complete_versions(spark, state_root)
-    if batch_id in done:
-        return
-    earlier = [v for v in done if v < batch_id]
-    state = (
-        merge_latest(spark.read.parquet(version_path(state_root, earlier[-1])), parsed_batch)
-        if earlier
-        else latest_state(parsed_batch)
-    )
-    state.write.mode("overwrite").parquet(version_path(state_root, batch_id))
+def upsert_batch(table: PartedTable, parsed_batch: DataFrame, batch_id: int) -> None:
+    """Fold one batch of parsed messages (with timestamp, partition, offset) into the table."""
+    table.upsert(latest_state(parsed_batch), batch_id, merge_latest)
 
 
 def start_current_status_stream(
-    messages: DataFrame, state_root: str, checkpoint: str, available_now: bool = False
+    messages: DataFrame, root: str, checkpoint: str, available_now: bool = False, buckets: int = BUCKETS
 ) -> StreamingQuery:
+    """Keep the table below ``root`` up to date with the messages."""
+    table = status_table(messages.sparkSession, root, buckets)
     parsed = parse_flight_messages(messages, keep=MESSAGE_META)
-    writer = parsed.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch.sparkSession, state_root, batch, batch_id)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
-    return writer.start()
+    writer = parsed.writeStream.foreachBatch(lambda batch, batch_id: upsert_batch(table, batch, batch_id))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()

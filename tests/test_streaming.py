@@ -1,6 +1,7 @@
 """Streaming sinks: equal to the batch parse, and no loss or repeats across a restart."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from airledger.jobs import live, streams
 from airledger.plans.live import parse_flight_messages
@@ -52,11 +53,30 @@ def test_streamed_upserts_equal_the_batch_current_status(spark, sf01, tmp_path):
         pq.write_table(part, landing / f"part-{i}.parquet")
         msgs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
         current_status.start_current_status_stream(msgs, state_root, ckpt, available_now=True).awaitTermination()
-    assert len(current_status.complete_versions(spark, state_root)) == 3
-    current_status.upsert_batch(spark, state_root, spark.createDataFrame([], schema), 1)
-    got = plan.latest_flight_status(current_status.read_current_state(spark, state_root))
-    want = live.latest_flight_status(spark, sf01)
-    _same(got, want)
+    state = current_status.status_table(spark, state_root)
+    parsed = plan.parse_flight_messages(spark.read.parquet(f"{sf01}/flight_messages.parquet"), keep=plan.MESSAGE_META)
+    want = plan.latest_flight_status(plan.latest_state(parsed))
+    assert len(state.versions()) == 3
+    current_status.upsert_batch(state, parsed, 1)  # this batch is in place already
+    _same(plan.latest_flight_status(state.read()), want)
+    _same(live.latest_flight_status(spark, sf01), want)
+
+
+def test_a_small_batch_rewrites_only_its_buckets_and_disk_stays_bounded(spark, sf001, tmp_path):
+    from airledger.plans import live as plan
+    from airledger.streaming import current_status
+
+    parsed = plan.parse_flight_messages(spark.read.parquet(f"{sf001}/flight_messages.parquet"), keep=plan.MESSAGE_META).where("flight_id IS NOT NULL").cache()
+    state = current_status.status_table(spark, str(tmp_path), buckets=4)
+    current_status.upsert_batch(state, parsed, 0)
+    first, one = state.current(), parsed.orderBy("flight_id", "timestamp", "partition", "offset").limit(1).cache()
+    for batch in range(1, 11):
+        current_status.upsert_batch(state, one, batch)
+    now = state.current()
+    assert len(now) == 4 and sum(now[k] != first[k] for k in now) == 1
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) <= 6
+    polls = parsed.groupBy("flight_id").count().join(one.select("flight_id", F.lit(10).alias("more")), "flight_id", "left")
+    _same(state.read().select("flight_id", "polls"), polls.select("flight_id", F.col("count") + F.coalesce("more", F.lit(0))))
 
 
 def test_continuous_fan_out_waits_for_its_own_sinks(spark, sf001, tmp_path):
