@@ -2,8 +2,9 @@
 
 The items' normalised words form a generalised suffix automaton. Each document streams its words
 through it, which gives the longest match that ends at every word; where that reaches a window, the
-window's words are a leak. Items are taken in blocks of bounded size, one automaton for each, so
-memory does not grow with the benchmark. Documents are not shuffled.
+window's words are a leak. Items lie in blocks of bounded size in the shared folder. Each task reads
+one block after the other and has one automaton at a time, so neither the driver nor a task
+holds more when the benchmark grows. Documents are not shuffled.
 """
 
 from __future__ import annotations
@@ -13,14 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from airledger.llm.stored import shared_folder
 from airledger.llm.text_arrays import PUNCTUATION, owners, utf8, words
 from airledger.llm.text_groups import spans_to_mask
 
 WINDOW_WORDS = 10
 #: Bytes of item texts in one automaton.
 BLOCK_BYTES = 1 << 20
+#: Bytes of documents that a task streams through one automaton before it builds the next.
+HELD_BYTES = 64 << 20
 #: Documents whose words are leaked beyond this share are dropped whole.
 COVERAGE_LIMIT = 0.5
 FOUND = "__leaks"
@@ -113,50 +119,88 @@ def _hits(auto: Automaton, codes: np.ndarray, first: np.ndarray, items: list[set
     return hit
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with one more column, a struct of n_words, n_hit, items and clean_text.
+def _stored_blocks(items: DataFrame, block_bytes: int) -> tuple[str, int]:
+    """Write the distinct items to the shared folder, one subfolder for each block; the folder and the number of blocks."""
+    size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder, blocks = shared_folder(items), size // block_bytes + 1
+    dealt = items.distinct().withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)))
+    dealt.repartition("block").write.partitionBy("block").parquet(folder)
+    return folder, blocks
+
+
+def _stored_items(folder: str, block: int) -> list[tuple[str, str]]:
+    files, root = fs.FileSystem.from_uri(folder)
+    found = files.get_file_info(fs.FileSelector(f"{root}/block={block}", allow_not_found=True))
+    tables = [pq.ParquetFile(files.open_input_file(f.path)).read(["name", "text"]) for f in found if f.path.endswith(".parquet")]
+    return sorted((r["name"], r["text"]) for t in tables for r in t.to_pylist())
+
+
+def _held(batches, limit: int):
+    """Lists of consecutive batches of at least ``limit`` bytes, the last one aside."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def with_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+    window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The documents with one more column at the end, a struct of n_words, n_hit, items and clean_text.
 
     Words are runs of letters, digits and characters beyond ASCII, A-Z lowered. A word is hit inside
     any occurrence of ``window`` consecutive words of an item; an item of fewer words is one window,
     one without words none. ``items`` lists the ids of the items found, as text and in its order;
     ``clean_text`` is the text without hit words and what stands between them. A null text has no
     words and stays null. Items without an id are left out; items that repeat an id count once.
-    Without items nothing is hit. All columns of ``docs`` come back, whatever their names.
+    Without items nothing is hit. All columns of ``docs`` come back, whatever their names; the new one
+    is named ``__leaks``, with as many underscores after it as no other column has.
     """
-    sc = docs.sparkSession.sparkContext
     items = benchmark.select(F.col(item_col).cast("string").alias("name"), F.col(item_text_col).alias("text")).dropna()
-    size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, shared = size // BLOCK_BYTES + 1, []
-    for i in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == i).distinct().collect()
-        shared.append(sc.broadcast(sorted((r.name, r.text) for r in rows)))
+    folder, blocks = _stored_blocks(items, block_bytes)
+    taken, name = {c.lower() for c in docs.columns}, FOUND
+    while name in taken:
+        name += "_"
     found = T._parse_datatype_string("n_words long, n_hit long, items array<string>, clean_text string")
-    schema = T.StructType([*docs.schema.fields, T.StructField(FOUND, found)])
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, found)])
     column = docs.columns.index(text_col)
 
+    def cleaned(batch, w, hit, names):
+        texts = batch.column(column)
+        counts = np.diff(np.concatenate([[0], np.cumsum(hit)])[w.first]).astype(np.int64)
+        if hit.any():
+            data, offsets = utf8(texts)
+            joined = np.flatnonzero(hit[1:] & hit[:-1] & (np.diff(owners(w.first)) == 0))
+            gone = spans_to_mask(np.concatenate([w.starts[hit], w.ends[joined]]), np.concatenate([w.ends[hit], w.starts[joined + 1]]), len(data))
+            clean = texts.to_pylist()
+            for t in np.flatnonzero(counts):
+                a, b = offsets[t], offsets[t + 1]
+                clean[t] = data[a:b][~gone[a:b]].tobytes().decode()
+            texts = pa.array(clean, pa.string())
+        leaks = pa.StructArray.from_arrays([pa.array(np.diff(w.first)), pa.array(counts), pa.array([sorted(n) for n in names], pa.list_(pa.string())), texts.cast(pa.string())], ["n_words", "n_hit", "items", "clean_text"])
+        return pa.RecordBatch.from_arrays([*batch.columns, leaks], [*batch.schema.names, name])
+
     def run(batches):
         built, auto = -1, None
-        for batch in batches:
-            data, offsets = utf8(batch.column(column))
-            w = words(data, offsets, PUNCTUATION, lower=True)
-            names, hit = [set() for _ in range(len(batch))], np.zeros(len(w.codes), bool)
-            for i in range(len(shared)):
+        for held in _held(batches, HELD_BYTES if blocks > 1 else 0):
+            streams = [words(*utf8(b.column(column)), PUNCTUATION, lower=True) for b in held]
+            hits = [np.zeros(len(w.codes), bool) for w in streams]
+            found_items = [[set() for _ in range(len(b))] for b in held]
+            for i in range(blocks):
                 if built != i:
-                    built, auto = i, automaton(shared[i].value, window)
+                    auto = None  # frees the last one first
+                    built, auto = i, automaton(_stored_items(folder, i), window)
                 if auto.windows:
-                    hit |= _hits(auto, w.codes, w.first, names)
-            texts = batch.column(column)
-            counts = np.diff(np.concatenate([[0], np.cumsum(hit)])[w.first]).astype(np.int64)
-            if hit.any():
-                joined = np.flatnonzero(hit[1:] & hit[:-1] & (np.diff(owners(w.first)) == 0))
-                gone = spans_to_mask(np.concatenate([w.starts[hit], w.ends[joined]]), np.concatenate([w.ends[hit], w.starts[joined + 1]]), len(data))
-                clean = texts.to_pylist()
-                for t in np.flatnonzero(counts):
-                    a, b = offsets[t], offsets[t + 1]
-                    clean[t] = data[a:b][~gone[a:b]].tobytes().decode()
-                texts = pa.array(clean, pa.string())
-            leaks = pa.StructArray.from_arrays([pa.array(np.diff(w.first)), pa.array(counts), pa.array([sorted(n) for n in names], pa.list_(pa.string())), texts.cast(pa.string())], ["n_words", "n_hit", "items", "clean_text"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, leaks], [*batch.schema.names, FOUND])
+                    for w, hit, names in zip(streams, hits, found_items, strict=True):
+                        hit |= _hits(auto, w.codes, w.first, names)
+            for batch, w, hit, names in zip(held, streams, hits, found_items, strict=True):
+                yield cleaned(batch, w, hit, names)
 
     return docs.mapInArrow(run, schema)
 
@@ -164,8 +208,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 def without_leaks(docs: DataFrame, benchmark: DataFrame, limit: float = COVERAGE_LIMIT) -> DataFrame:
     """The documents with leaked passages cut out, without those that are leaked beyond the limit."""
     found = with_leaks(docs, benchmark)
-    kept = found.where(F.col(f"{FOUND}.n_hit") <= limit * F.col(f"{FOUND}.n_words"))
-    return kept.withColumn("text", F.col(f"{FOUND}.clean_text")).select(*docs.columns)
+    leaks = F.col(found.columns[-1])
+    kept = found.where(leaks["n_hit"] <= limit * leaks["n_words"])
+    return kept.select(*(leaks["clean_text"].alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

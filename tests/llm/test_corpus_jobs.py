@@ -35,6 +35,36 @@ def test_leaks_are_found_and_cut_out(spark):
     assert benchmark_leaks.with_leaks(df, bench.limit(0)).where(f"{benchmark_leaks.FOUND}.n_hit > 0").count() == 0
 
 
+def test_leaks_in_blocks_equal_a_plain_search(spark):
+    draw, word = random.Random(3), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    items = [(f"q{i}", " ".join(f"w{draw.randrange(400)}" for _ in range(draw.choice([0, 3, 10, 25])))) for i in range(60)]
+    docs = []
+    for i in range(120):
+        cut = draw.choice(items)[1].split()[draw.randrange(3) :]
+        docs.append((i, " ".join([*(f"w{draw.randrange(400)}" for _ in range(draw.randrange(30))), *cut, "W1, w2"]), "clash"))
+    windows = {}
+    for name, text in items:
+        w = word.findall(text)
+        for k in range(max(1, len(w) - 9) if w else 0):
+            windows.setdefault(tuple(w[k : k + 10]), set()).add(name)
+    want = {}
+    for i, text, _ in docs:
+        w, hit, names = word.findall(text.lower()), set(), set()
+        for a in range(len(w)):
+            for b in range(a + 1, min(len(w), a + 10) + 1):
+                if tuple(w[a:b]) in windows:
+                    hit |= set(range(a, b))
+                    names |= windows[tuple(w[a:b])]
+        want[i] = (len(w), len(hit), sorted(names))
+    df = spark.createDataFrame(docs, f"doc_id long, text string, {benchmark_leaks.FOUND} string")
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    for size in (500, 1 << 20):  # several blocks, then a single one
+        found = benchmark_leaks.with_leaks(df, bench, block_bytes=size)
+        assert {r[0]: tuple(r[-1])[:3] for r in found.collect()} == want
+    assert benchmark_leaks.without_leaks(df, bench).columns == df.columns
+    assert {r[2] for r in benchmark_leaks.without_leaks(df, bench).collect()} == {"clash"}
+
+
 def test_pieces_hold_every_token_once(spark):
     file = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     tokenizer, rows = Tokenizer.from_file(file), odd_texts()
