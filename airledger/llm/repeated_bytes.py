@@ -3,10 +3,11 @@
 Sorting every suffix of the corpus would shuffle each byte dozens of times. Instead each document
 names the suffixes that matter: among the short strings inside any window, the one with the least
 fingerprint marks a suffix, so two equal windows always name the same one. Suffixes whose leading
-string stands in one document only cannot repeat and drop out. The others are range-partitioned
-by their leading bytes, with splitters taken from a sample; each bucket sorts its suffixes and
-compares neighbours in full. A splitter never parts suffixes that share their leading bytes, so no
-repeat lies across a boundary.
+string stands in one document only cannot repeat and drop out, and of equal ones in a group of texts
+only the smallest id's goes on. The others are range-partitioned by their leading bytes, with splitters
+taken from a sample; each bucket sorts its strings byte by byte with a multikey quicksort, which brings
+equal ones together. A splitter never parts suffixes that share their leading bytes, so no repeat lies
+across a boundary. Leading bytes too frequent for one bucket are dealt by what surrounds them.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from airledger.llm import text_groups as tg
-from airledger.llm.text_arrays import mixed, powers, sums, utf8, window
+from airledger.llm.text_arrays import mixed, powers, sums, utf8
 
 WINDOW_BYTES = 50
 #: Leading bytes that two suffixes must share before they are compared.
 LEAD_BYTES = 20
 #: Documents whose leading bytes give the splitters; they set the balance of buckets, not results.
 SPLITTER_DOCUMENTS = 2000
+#: Windows around frequent leading bytes are dealt in slices of so many neighbouring starts.
+SLICE_STARTS = 16
 _RANGE = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -53,48 +56,96 @@ def _marked(data: np.ndarray, offsets: np.ndarray, size: int, lead: int):
 
 
 def _leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The first eight bytes at each place as a number that sorts as they do."""
-    out = np.zeros(len(at), np.uint64)
-    for i in range(8):
-        out = (out << np.uint64(8)) | data[at + i]
-    return out
+    """The eight bytes at each place as a number that sorts as they do."""
+    if not len(at):
+        return np.zeros(0, np.uint64)
+    return np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[at].astype(np.uint64)
+
 
+def _splitters(texts: DataFrame, size: int, lead: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Leading bytes that cut the repeating suffixes into buckets of like size, and those that fill more than one.
 
-def _splitters(texts: DataFrame, size: int, lead: int, buckets: int) -> np.ndarray:
-    """Leading bytes that cut the suffixes into buckets of like size, from a bounded sample."""
+    They come from a bounded sample, without the last bit.
+    """
 
     def sampled(batches):
         for b in batches:
             data, offsets = utf8(b.column(0))
-            lists = [_leading(data, at) for _, _, at, _ in _marked(data, offsets, size, lead)]
-            at = np.concatenate(lists) if lists else np.zeros(0, np.uint64)
-            yield pa.record_batch([pa.array((at[:: max(1, len(at) // 20_000)] >> np.uint64(1)).astype(np.int64))], ["lead"])
+            found = [(k, _leading(data, at)) for _, _, at, k in _marked(data, offsets, size, lead)]
+            keys, leads = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64),) * 2
+            _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+            leads = leads[times[which] > 1]
+            yield pa.record_batch([pa.array((leads[:: max(1, len(leads) // 20_000)] >> np.uint64(1)).astype(np.int64))], ["lead"])
 
     sample = texts.select("text").limit(SPLITTER_DOCUMENTS).mapInArrow(sampled, "lead long")
     steps = [i / buckets for i in range(1, buckets)]
     cuts = sample.select(F.percentile_approx("lead", steps, 10_000)).first()[0] if steps else None
-    return np.unique(np.array(cuts or [], np.uint64) << np.uint64(1))
+    values, times = np.unique(np.array(cuts or [], np.uint64) << np.uint64(1), return_counts=True)
+    return values, values[times > 1]
+
+
+def _dealt(data: np.ndarray, runs: np.ndarray, splitters: np.ndarray, frequent: np.ndarray, size: int, lead: int) -> np.ndarray:
+    """The runs (first start, last start, suffix) with the bucket of each; equal windows always meet in one.
+
+    Windows that name a frequent suffix are cut into slices by their distance from it. All windows of
+    a slice share the bytes from its nearest start to the end of its farthest, and these choose the bucket.
+    """
+    leading = _leading(data, runs[2])
+    often = tg.found(leading & ~np.uint64(1), frequent) >= 0
+    out = [np.stack([*runs[:2, ~often], np.searchsorted(splitters, leading[~often], "right")])]
+    s, e, at = runs[:, often]
+    for near in range(0, size - lead + 1, SLICE_STARTS):
+        far = min(near + SLICE_STARTS - 1, size - lead)
+        a, b = np.maximum(s, at - far), np.minimum(e, at - near)
+        some = a <= b
+        around = mixed(_leading(data, at[some] - near)) ^ _leading(data, at[some] - far + size - 8)
+        out.append(np.stack([a[some], b[some], (mixed(around) % np.uint64(len(splitters) + 1)).astype(np.int64)]))
+    return np.concatenate(out, axis=1)
 
 
-def _covered(lefts: np.ndarray, counts: np.ndarray, lengths: np.ndarray, context: np.ndarray, own: np.ndarray, size: int) -> np.ndarray:
+def _sorted_strings(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the strings of ``size`` bytes at these places: their order, and where each run of equal ones begins.
+
+    A multikey quicksort with eight bytes as one key: strings are sorted by their first key, then only those
+    that are still equal to others by the next.
+    """
+    order, head = np.arange(len(at)), np.zeros(len(at), bool)
+    tied, group = order.copy(), np.zeros(len(at), np.int64)
+    for depth in [*range(0, size - 8, 8), size - 8]:
+        if not len(tied):
+            break
+        keys = _leading(data, at[order[tied]] + depth)
+        by = np.lexsort((keys, group)) if depth else np.argsort(keys)
+        order[tied], keys = order[tied][by], keys[by]
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])])
+        head[tied[new]] = True
+        several = ~(new & np.append(new[1:], True))
+        tied, group = tied[several], np.cumsum(new)[several]
+    return order, np.flatnonzero(head)
+
+
+def _covered(starts: np.ndarray, counts: np.ndarray, context: np.ndarray, own: np.ndarray, size: int) -> np.ndarray:
     """Sort all windows of the suffixes and mark those that a smaller id also holds."""
+    lengths = counts + size - 1
     begin = np.cumsum(lengths) - lengths
-    which = np.repeat(np.arange(len(counts)), counts)
-    start = np.repeat(begin, counts) + np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-    keys = np.empty(len(start), np.uint64)
-    for a in range(0, len(start), _RANGE):
-        s = start[a : a + _RANGE]
-        lo, hi = int(s[0]), int(s[-1]) + size
-        keys[a : a + len(s)] = window(sums(context[lo:hi].astype(np.uint64) + np.uint64(1)), s - lo, s - lo + size)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    low = np.repeat(np.minimum.reduceat(own[which][order], at), np.diff(np.append(at, len(keys))))
-    out = np.empty(len(keys), bool)
-    out[order] = low < own[which][order]
+    whose = np.repeat(own, counts)
+    at = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(len(whose))
+    order, heads = _sorted_strings(context, at, size)
+    low = np.repeat(np.minimum.reduceat(whose[order], heads), np.diff(np.append(heads, len(order))))
+    out = np.empty(len(order), bool)
+    out[order] = low < whose[order]
     return out
 
 
+def _held_before(data: np.ndarray, s: np.ndarray, e: np.ndarray, own: np.ndarray, size: int) -> np.ndarray:
+    """Mark the runs of windows that a text of these with a smaller id holds in the same form."""
+    raw, first, before = data.tobytes(), {}, np.zeros(len(s), bool)
+    order = np.argsort(own, kind="stable")
+    for i, a, b, o in zip(order.tolist(), s[order].tolist(), (e[order] + size).tolist(), own[order].tolist(), strict=True):
+        before[i] = first.setdefault(raw[a:b], o) < o
+    return before
+
+
 def remove_repeated_bytes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW_BYTES, lead: int = LEAD_BYTES, carry: bool = False
 ) -> DataFrame:
@@ -110,7 +161,7 @@ def remove_repeated_bytes(
     row = [F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row")] if carry else []
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *row)
     texts, buckets = tg.grouped(plain, "doc_id"), tg.shard_count(docs)
-    splitters = _splitters(plain, size, lead, buckets)
+    splitters, frequent = _splitters(plain, size, lead, buckets)
 
     def leads(table: pa.Table) -> pa.Table:
         data, offsets = utf8(table["text"])
@@ -131,10 +182,15 @@ def remove_repeated_bytes(
             hit = tg.found((key >> np.uint64(16)) << np.uint64(16), hits) >= 0
             parts.append((s[hit], e[hit], at[hit]))
         s, e, at = (np.concatenate(x) for x in zip(*parts, strict=True))
-        owner = np.searchsorted(offsets, s, "right") - 1
-        bucket = np.searchsorted(splitters, _leading(data, at), "right")
-        order, group, rows = np.argsort(bucket, kind="stable"), table[tg.GROUP][0].as_py(), []
-        s, e, owner, bucket = s[order], e[order], owner[order], bucket[order]
+        group, place_of = table[tg.GROUP][0].as_py(), lambda x: np.searchsorted(offsets, x, "right") - 1
+        owner = place_of(s)
+        before = _held_before(data, s, e, own[owner], size)
+        known = np.stack([own[owner], s - offsets[owner], e - offsets[owner] + size])[:, before]
+        rows = [(group % buckets, group, b"", known.tobytes())] if before.any() else []
+        s, e, bucket = _dealt(data, np.stack([s, e, at])[:, ~before], splitters, frequent, size, lead)
+        order = np.argsort(bucket, kind="stable")
+        s, e, bucket = s[order], e[order], bucket[order]
+        owner = place_of(s)
         ends = np.searchsorted(bucket, np.arange(len(splitters) + 2))
         for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             if b > a:
@@ -145,11 +201,15 @@ def remove_repeated_bytes(
         return tg.packed(rows)
 
     def compared(groups: list[int], keys: list[bytes], marks: list[bytes]) -> list[tuple[int, int, bytes, bytes]]:
-        places = [np.frombuffer(m, np.int64).reshape(3, -1) for m in marks]
+        known = [(0, g, m, b"") for g, k, m in zip(groups, keys, marks, strict=True) if not k]
+        sent = [(g, np.frombuffer(m, np.int64).reshape(3, -1)) for g, k, m in zip(groups, keys, marks, strict=True) if k]
+        if not sent:
+            return known
+        groups, places = zip(*sent, strict=True)
         own, start, count = np.concatenate(places, axis=1)
-        hit = _covered(start, count, count + size - 1, np.frombuffer(b"".join(keys), np.uint8), own, size)
+        hit = _covered(start, count, np.frombuffer(b"".join(keys), np.uint8), own, size)
         first = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        whose, ends, rows = np.repeat(own, count), np.cumsum([0, *(p[2].sum() for p in places)]), []
+        whose, ends, rows = np.repeat(own, count), np.cumsum([0, *(p[2].sum() for p in places)]), known
         for g, a, b in zip(groups, ends[:-1], ends[1:], strict=True):
             o, f = whose[a:b][hit[a:b]], first[a:b][hit[a:b]]
             if len(o):

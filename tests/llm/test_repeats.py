@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from airledger.llm import repeated_bytes
 from airledger.llm.near_copies import group_near_copies
 from airledger.llm.repeated_bytes import remove_repeated_bytes, without_repeated_bytes
 from airledger.llm.repeated_words import remove_repeated_words
@@ -71,6 +72,42 @@ def test_repeated_bytes(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_strings_are_sorted_by_their_bytes():
+    draw = random.Random(4)
+    data = np.frombuffer(bytes(draw.choice(b"ab\xff") for _ in range(300)) + b"abab" * 60, np.uint8)
+    at = np.array([draw.randrange(len(data) - 50) for _ in range(900)])
+    order, heads = repeated_bytes._sorted_strings(data, at, 50)
+    strings = [data[a : a + 50].tobytes() for a in at[order]]
+    assert strings == sorted(strings)
+    assert heads.tolist() == [i for i, x in enumerate(strings) if i == 0 or strings[i - 1] != x]
+    assert repeated_bytes._sorted_strings(data, at[:0], 50)[1].tolist() == []
+
+
+def test_a_leading_string_of_most_documents_is_spread_and_loses_no_repeat(spark):
+    # made-up texts around one common phrase; every fourth text shares its surroundings with another
+    draw, phrase = random.Random(5), " for more details see the terms of use "
+    letters = lambda seed, n: "".join(random.Random(seed).choices("abcdefgh ", k=n))
+    rows = [(i, letters(i if i % 4 else i % 40, 60) + phrase + letters(1000 + (i if i % 4 else i % 40), 60)) for i in range(400)]
+    draw.shuffle(rows)
+    texts = [(i, t.encode()) for i, t in rows]
+    want = {i: bytes(x for x, y in zip(t, g) if not y) for (i, t), g in zip(texts, covered(texts, 50))}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeated_bytes(docs).collect()} == want
+    _, frequent = repeated_bytes._splitters(docs, 50, 20, 8)
+    assert len(frequent)
+
+    data = np.frombuffer("".join(t for _, t in rows).encode(), np.uint8)
+    at = np.arange(len(rows)) * len(rows[0][1]) + 60
+    lead = repeated_bytes._leading(data, at[:1])
+    runs = repeated_bytes._dealt(data, np.stack([at - 30, at, at]), np.arange(7, dtype=np.uint64), lead & ~np.uint64(1), 50, 20)
+    assert (runs[1] - runs[0] + 1).sum() == 31 * len(rows)
+    assert np.bincount(runs[2], minlength=8).max() < len(rows) / 2
+    buckets = {}
+    for a, b, bucket in runs.T.tolist():
+        for k in range(a, b + 1):
+            assert buckets.setdefault(data[k : k + 50].tobytes(), bucket) == bucket
+
+
 def test_near_copies(spark):
     base = prose(5, 200)
     near = [" ".join(base[:k] + ["other"] + base[k + 1 :]) for k in range(0, 120, 2)]
