@@ -25,8 +25,10 @@ LEAD_BYTES = 20
 #: Documents whose leading bytes give the splitters; they set the balance of buckets, not results.
 SPLITTER_DOCUMENTS = 2000
 #: Windows around frequent leading bytes are dealt in slices of so many neighbouring starts.
-SLICE_STARTS = 16
+SLICE_STARTS = 8
 _RANGE = 1 << 17
+#: Strings that a bucket sorts at a time, about.
+_SORTED = 1 << 20
 _PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -124,16 +126,26 @@ def _sorted_strings(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.nda
     return order, np.flatnonzero(head)
 
 
-def _covered(starts: np.ndarray, counts: np.ndarray, context: np.ndarray, own: np.ndarray, size: int) -> np.ndarray:
+def _covered(counts: np.ndarray, context: np.ndarray, own: np.ndarray, size: int) -> np.ndarray:
     """Sort all windows of the suffixes and mark those that a smaller id also holds."""
-    lengths = counts + size - 1
-    begin = np.cumsum(lengths) - lengths
-    whose = np.repeat(own, counts)
-    at = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(len(whose))
-    order, heads = _sorted_strings(context, at, size)
-    low = np.repeat(np.minimum.reduceat(whose[order], heads), np.diff(np.append(heads, len(order))))
-    out = np.empty(len(order), bool)
-    out[order] = low < whose[order]
+    lengths, small = counts + size - 1, np.int32 if len(context) < 1 << 31 else np.int64
+    run = np.repeat(np.arange(len(own), dtype=small), counts)
+    at = np.arange(len(run), dtype=small)
+    at += np.repeat((np.cumsum(lengths) - lengths - np.cumsum(counts) + counts).astype(small), counts)
+    # pivots part the strings by their first key, so that only some are sorted at a time
+    pieces = len(at) // _SORTED + 1
+    sample = np.sort(_leading(context, at[:: max(1, len(at) // (100 * pieces))]))
+    pivots = np.unique(sample[np.arange(1, pieces) * len(sample) // pieces])
+    piece, out = np.empty(len(at), np.uint16), np.empty(len(at), bool)
+    for a in range(0, len(at), _SORTED):
+        piece[a : a + _SORTED] = np.searchsorted(pivots, _leading(context, at[a : a + _SORTED]), "right")
+    for i in range(len(pivots) + 1):
+        some = np.flatnonzero(piece == i)
+        if len(some):
+            order, heads = _sorted_strings(context, at[some], size)
+            whose = own[run[some[order]]]
+            low = np.repeat(np.minimum.reduceat(whose, heads), np.diff(np.append(heads, len(order))))
+            out[some[order]] = low < whose
     return out
 
 
@@ -207,16 +219,18 @@ def remove_repeated_bytes(
             return known
         groups, places = zip(*sent, strict=True)
         own, start, count = np.concatenate(places, axis=1)
-        hit = _covered(start, count, np.frombuffer(b"".join(keys), np.uint8), own, size)
-        first = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        whose, ends, rows = np.repeat(own, count), np.cumsum([0, *(p[2].sum() for p in places)]), known
-        for g, a, b in zip(groups, ends[:-1], ends[1:], strict=True):
-            o, f = whose[a:b][hit[a:b]], first[a:b][hit[a:b]]
+        hit = _covered(count, np.frombuffer(b"".join(keys), np.uint8), own, size)
+        at, ends, rows = np.flatnonzero(hit), np.cumsum(count), known
+        run = np.searchsorted(ends, at, "right")
+        whose, first = own[run], start[run] + at - (ends - count)[run]
+        cut = np.searchsorted(at, np.cumsum([0, *(p[2].sum() for p in places)]))
+        for g, a, b in zip(groups, cut[:-1], cut[1:], strict=True):
+            o, f = whose[a:b], first[a:b]
             if len(o):
                 new = np.concatenate([[True], (o[1:] != o[:-1]) | (f[1:] != f[:-1] + 1)])
-                at = np.flatnonzero(new)
-                last = np.append(at[1:], len(o)) - 1
-                rows.append((0, g, np.stack([o[at], f[at], f[last] + size]).tobytes(), b""))
+                heads = np.flatnonzero(new)
+                last = np.append(heads[1:], len(o)) - 1
+                rows.append((0, g, np.stack([o[heads], f[heads], f[last] + size]).tobytes(), b""))
         return rows
 
     out = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])

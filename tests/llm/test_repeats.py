@@ -101,7 +101,7 @@ def test_a_leading_string_of_most_documents_is_spread_and_loses_no_repeat(spark)
     lead = repeated_bytes._leading(data, at[:1])
     runs = repeated_bytes._dealt(data, np.stack([at - 30, at, at]), np.arange(7, dtype=np.uint64), lead & ~np.uint64(1), 50, 20)
     assert (runs[1] - runs[0] + 1).sum() == 31 * len(rows)
-    assert np.bincount(runs[2], minlength=8).max() < len(rows) / 2
+    assert np.bincount(runs[2], minlength=8).max() < runs.shape[1] / 4
     buckets = {}
     for a, b, bucket in runs.T.tolist():
         for k in range(a, b + 1):
