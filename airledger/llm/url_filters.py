@@ -1,8 +1,8 @@
 """Judges URLs by explicit rules and by a tree of path templates, with SQL functions only.
 
 URLs that a rule decides are labelled examples. Below each host the tree follows the path's
-segments; a segment that few of its siblings' pages share becomes a wildcard, so numbered pages
-fall into one template. Templates of one site whose labelled shares do not differ by more than
+segments, all those below a few levels as one; a segment that holds a longer number, or that few of its
+siblings' pages share, becomes a wildcard, so numbered pages fall into one template. Templates of one site whose labelled shares do not differ by more than
 chance are merged, and a template is rejected if most of its labelled pages are, after smoothing.
 Where a site has few labelled pages or none, the smoothing leans on the same path template on all
 sites, and that one on the template above it, so labels also reach sites that no rule names.
@@ -16,7 +16,10 @@ from airledger.llm.stored import saved
 
 #: Host, path and verdict of the explicit rules.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Levels of the tree; the last one takes all segments that are left.
 LEVELS = 4
+#: A segment with a longer number in it varies from page to page.
+_VARIABLE = r"[^/]*[0-9]{3}[^/]*"
 #: A segment stays literal if at least this share of its parent's pages has it.
 LITERAL_SHARE = 0.02
 #: Half the number of labelled pages that what is expected of a template weighs; at first that is an even share.
@@ -51,17 +54,17 @@ def judged_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("by", _rule(F.col("host"), F.col("path"), rules))
-    segments, site = F.split("path", "/"), F.array_join(F.slice(F.split("host", r"\."), -2, 2), ".")
+    segments, site = F.split(F.regexp_replace("path", _VARIABLE, "*"), "/", LEVELS + 1), F.array_join(F.slice(F.split("host", r"\."), -2, 2), ".")
     # pages count once for each host and path; everything below works on these counts
     tree = rows.where("host != ''").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("by.verdict") == "block").cast("long")).alias("blocked"), F.count("by").alias("labelled"))
     tree = tree.select("*", site.alias("site"), segments.alias("segments"), F.col("host").alias("template"))
     for level in range(1, LEVELS + 1):
         tree = saved(tree)
         here = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
-        tree = tree.withColumn("segment", here)
+        tree = tree.withColumn("segment", F.translate(here, "/", " "))
         nodes = tree.groupBy("template", "segment").agg(F.sum("n").alias("pages"))
         parents = nodes.groupBy("template").agg(F.sum("pages").alias("all_pages"))
-        kept = nodes.join(parents, "template").where(F.col("pages") >= LITERAL_SHARE * F.col("all_pages")).where(~F.col("segment").rlike("[0-9]{3}")).select("template", "segment", F.lit(True).alias("literal"))
+        kept = nodes.join(parents, "template").where(F.col("pages") >= LITERAL_SHARE * F.col("all_pages")).select("template", "segment", F.lit(True).alias("literal"))
         name = F.when(F.col("literal"), F.col("segment")).otherwise("*")
         tree = tree.join(kept, ["template", "segment"], "left").withColumn("template", F.concat("template", F.lit("/"), name)).drop("literal", "segment")
     tree = saved(tree)

@@ -158,6 +158,15 @@ def test_labels_reach_templates_of_other_sites(spark):
     assert [got[i] for i in range(5)] == [(None, v) for v in ("block", "block", "allow", "allow", "allow")]
 
 
+def test_templates_tell_deep_paths_apart(spark):
+    # made-up hosts whose pages differ only far below the first segments
+    deep = "/a/b/c/d/e"
+    known = [f"http://a{i % 3}.net{deep}/offers/{100 + i}" for i in range(9)] + [f"http://x{i % 3}.org/fr/b/c/d/e/news/{100 + i}" for i in range(9)]
+    asked = [f"http://shop.test{deep}/offers/777", "http://shop.test/fr/b/c/d/e/news/778"]
+    got = {r.page_id: r.verdict for r in url_filters.judged_urls(spark.createDataFrame(list(enumerate(asked + known)), "page_id long, url string")).collect()}
+    assert got[0] == "block" and got[1] == "allow"
+
+
 def test_reader_recovers_after_damage():
     # the archive is damaged on purpose, for this test only
     records = [warc.record(i, f"http://a/{i}", random.Random(i).randbytes(500), None) for i in range(6)]
