@@ -1,8 +1,8 @@
 """Session helpers: a local session for tests and tools, and the shared folders a job writes to.
 
 On a cluster the folders come from the session: ``spark.checkpoint.dir`` for lineage cuts and
-``spark.airledger.output.dir`` for job outputs. Only a local session (tests, a laptop) gets a
-fresh scratch folder when they are unset.
+``spark.airledger.output.dir`` for job outputs, which go below the warehouse folder when it is
+unset. Only a session in one process (tests, a laptop) gets fresh scratch folders instead.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.airledger.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+WAREHOUSE_DIR_CONF = "spark.sql.warehouse.dir"
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str = "airledger") -> SparkSession:
@@ -34,7 +35,9 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether tasks run in the driver's own process; those of ``local-cluster`` do not."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -58,7 +61,7 @@ def output_dir(spark: SparkSession) -> str:
     if configured:
         return configured
     if not _is_local(spark):
-        raise RuntimeError(f"set {OUTPUT_DIR_CONF} to a shared folder before running this job")
+        return f"{spark.conf.get(WAREHOUSE_DIR_CONF).rstrip('/')}/airledger-out"
     configured = tempfile.mkdtemp(prefix="airledger-out-")
     spark.conf.set(OUTPUT_DIR_CONF, configured)
     return configured
