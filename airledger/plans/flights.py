@@ -21,6 +21,8 @@ from airledger.sources.tables import table_path
 
 # Cancellation codes a cancelled flight may carry.
 VALID_CANCELLATION_CODES = ["A", "B", "C", "D"]
+# Rows that one task counts when whole rows are compared, about.
+ROWS_A_TASK = 500_000
 
 
 def flight_rules() -> list[Rule]:
@@ -95,13 +97,17 @@ def run_clean_flights(spark: SparkSession, records_path: str, output_path: str)
 def reconcile_counts(raw: DataFrame) -> DataFrame:
     """One row: raw, cleaned, rejected and distinct raw rows.
 
-    Whole rows are grouped once (map-side partial aggregation collapses repeats before the
-    shuffle) and the rules are evaluated per distinct row, weighted by its multiplicity.
+    Rows are grouped by a 128-bit digest of all their columns, in as many tasks as their number asks
+    for, so that a task's memory does not grow with the table. Counting the rows first reads no columns.
     """
-    per_row = raw.select(*FLIGHT_RECORD_COLUMNS).groupBy(*FLIGHT_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # as JSON no two rows look alike; adding zero makes -0.0 equal to 0.0, as in comparisons
+    plain = [(F.col(c) + F.lit(0.0)).alias(c) if t in ("double", "float") else F.col(c) for c, t in raw.select(*FLIGHT_RECORD_COLUMNS).dtypes]
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*plain)), 256)), 1, 16)
+    rows = raw.select(digest.alias("_row"), all_pass(flight_rules()).alias("_passes"))
+    per_row = rows.repartition(raw.count() // ROWS_A_TASK + 1, "_row").groupBy("_row", "_passes").agg(F.count(F.lit(1)).alias("_n"))
     totals = per_row.agg(
         F.sum("_n").cast("bigint").alias("raw_rows"),
-        F.coalesce(F.sum(F.when(all_pass(flight_rules()), F.col("_n"))), F.lit(0)).cast("bigint").alias("cleaned_rows"),
+        F.coalesce(F.sum(F.when(F.col("_passes"), F.col("_n"))), F.lit(0)).cast("bigint").alias("cleaned_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_raw_rows"),
     )
     return totals.select(

@@ -8,6 +8,7 @@ from airledger.plans import dimensions as dims
 from airledger.plans import facts
 from airledger.plans import flight_reports as reports
 from airledger.plans import flights as plan
+from airledger.schemas import FLIGHT_RECORD_COLUMNS, FLIGHT_RECORD_SCHEMA
 from tests.oracle import assert_same_rows
 
 ORACLES = [
@@ -60,6 +61,16 @@ def test_clean_flights_matches_sql_and_counts(spark, data_root, folder):
     assert counts["cleaned_rows"] == n
 
 
+def test_counts_of_distinct_rows_use_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    empty = dict.fromkeys(FLIGHT_RECORD_COLUMNS)
+    changes = [{}, {}, {"Origin": "A"}, {"Dest": "A"}, {"DepDelay": 0.0}, {"DepDelay": -0.0}, {"DepDelay": float("nan")}, {"DepDelay": float("nan")}, {"Origin": ""}]
+    raw = spark.createDataFrame([tuple((empty | c).values()) for c in changes], FLIGHT_RECORD_SCHEMA)
+    monkeypatch.setattr(plan, "ROWS_A_TASK", 2)
+    counted = plan.reconcile_counts(raw)
+    assert tuple(counted.first()) == (9, 0, 9, 6)
+    assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().toString()
+
+
 def test_cleaning_is_idempotent(spark, sf01):
     once = jobs.clean_flights(spark, sf01)
     twice = plan.clean_flights(once)
