@@ -166,7 +166,8 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     """
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
     begin, steps, emit = train(plain.where("not held_out"))
-    texts, shards = tg.grouped(plain, "doc_id"), tg.shard_count(docs)
+    shards = tg.shards_for(plain)
+    texts = tg.grouped(plain, "doc_id", shards)
 
     def vocabulary(table: pa.Table) -> pa.Table:
         codes, first = _sequences(table["text"])

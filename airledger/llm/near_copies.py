@@ -227,12 +227,13 @@ def _requests(sets: bytes, marks: list[int]):
         at, i = at + size, i + 3 + n
 
 
-def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def confirmed_links(texts: DataFrame, shards: int, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose full sets meet the threshold: 100 * intersection >= percent * union.
 
-    The group of the first document sends its set once to each group that holds partners.
+    The texts are dealt into groups, two for each shard. The group of the first document sends its set
+    once to each group that holds partners.
     """
-    n = tg.group_count(texts)
+    texts, n = tg.grouped(texts, "doc_id", shards), 2 * shards
     group = lambda c: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
     asked = pairs.groupBy(group("a").alias(tg.GROUP), group("b").alias("other"), "a").agg(F.collect_list("b").alias("partners"))
 
@@ -302,26 +303,26 @@ def group_near_copies(
     ``docs`` are ignored.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    trees = trees_for(RECALL, percent / 100, LEVELS)
+    trees, shards = trees_for(RECALL, percent / 100, LEVELS), tg.shards_for(plain)
     run, schema = _signatures(shingle, trees * LEVELS)
     signatures = saved(plain.mapInArrow(run, schema))
     sets = signatures.where("doc_id is not null and n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min_by(F.struct("doc_id", "sketch", "tokens"), "doc_id").alias("first"))
     distinct = saved(sets.select("first.doc_id", "n_shingles", "first.sketch", "first.tokens"))
 
     def alike(members: DataFrame) -> DataFrame:
-        shards = members.withColumn("shard", F.pmod("node", F.lit(tg.shard_count(docs)))).groupBy("shard")
-        return shards.applyInArrow(_pairs_in_nodes(percent / 100), "a long, b long")
+        dealt = members.withColumn("shard", F.pmod("node", F.lit(shards))).groupBy("shard")
+        return dealt.applyInArrow(_pairs_in_nodes(percent / 100), "a long, b long")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Links among pairs of different components, confirmed on the texts they name."""
         asked = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-        return confirmed_links(tg.grouped(plain.join(asked, "doc_id", "left_semi"), "doc_id"), pairs, shingle, percent)
+        return confirmed_links(plain.join(asked, "doc_id", "left_semi"), shards, pairs, shingle, percent)
 
     members, led, crowded = branched(distinct, trees)
     members = members.select("*", F.lit(0).cast("long").alias("own"), F.col("doc_id").alias("part"))
     pairs = saved(alike(members).union(led).distinct())
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = components(confirmed_links(tg.grouped(plain, "doc_id"), nearest, shingle, percent))
+    links = components(confirmed_links(plain, shards, nearest, shingle, percent))
     more = linked(saved(parted(pairs.join(nearest, ["a", "b"], "left_anti"), links)))
     links = components(more.union(links.select("doc_id", "component_id")))
     members, large = branched_on(plain, distinct, crowded, links, shingle, trees_for(RECALL, percent / 100, _DEPTHS[3]))

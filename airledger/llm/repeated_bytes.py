@@ -26,6 +26,8 @@ LEAD_BYTES = 20
 SPLITTER_DOCUMENTS = 2000
 #: Windows around frequent leading bytes are dealt in slices of so many neighbouring starts.
 SLICE_STARTS = 8
+#: Buckets for each range between splitters, at least.
+RANGE_BUCKETS = 4
 _RANGE = 1 << 17
 #: Strings that a bucket sorts at a time, about.
 _SORTED = 1 << 20
@@ -83,25 +85,30 @@ def _splitters(texts: DataFrame, size: int, lead: int, buckets: int) -> tuple[np
     steps = [i / buckets for i in range(1, buckets)]
     cuts = sample.select(F.percentile_approx("lead", steps, 10_000)).first()[0] if steps else None
     values, times = np.unique(np.array(cuts or [], np.uint64) << np.uint64(1), return_counts=True)
-    return values, values[times > 1]
+    return values[::RANGE_BUCKETS], values[times > 1]
 
 
-def _dealt(data: np.ndarray, runs: np.ndarray, splitters: np.ndarray, frequent: np.ndarray, size: int, lead: int) -> np.ndarray:
+def _dealt(data: np.ndarray, runs: np.ndarray, splitters: np.ndarray, frequent: np.ndarray, size: int, lead: int, buckets: int | None = None) -> np.ndarray:
     """The runs (first start, last start, suffix) with the bucket of each; equal windows always meet in one.
 
+    A range between splitters has several buckets, and a suffix's ``lead`` bytes choose one of them: ranges
+    that the sample leaves too large are spread, and few splitters still fill all buckets. By default each has one.
     Windows that name a frequent suffix are cut into slices by their distance from it. All windows of
     a slice share the bytes from its nearest start to the end of its farthest, and these choose the bucket.
     """
     leading = _leading(data, runs[2])
     often = tg.found(leading & ~np.uint64(1), frequent) >= 0
-    out = [np.stack([*runs[:2, ~often], np.searchsorted(splitters, leading[~often], "right")])]
+    buckets = buckets or len(splitters) + 1
+    parts = buckets // (len(splitters) + 1)
+    part = mixed(mixed(leading[~often]) ^ _leading(data, runs[2, ~often] + max(0, lead - 8))) % np.uint64(parts)
+    out = [np.stack([*runs[:2, ~often], np.searchsorted(splitters, leading[~often], "right") * parts + part.astype(np.int64)])]
     s, e, at = runs[:, often]
     for near in range(0, size - lead + 1, SLICE_STARTS):
         far = min(near + SLICE_STARTS - 1, size - lead)
         a, b = np.maximum(s, at - far), np.minimum(e, at - near)
         some = a <= b
         around = mixed(_leading(data, at[some] - near)) ^ _leading(data, at[some] - far + size - 8)
-        out.append(np.stack([a[some], b[some], (mixed(around) % np.uint64(len(splitters) + 1)).astype(np.int64)]))
+        out.append(np.stack([a[some], b[some], (mixed(around) % np.uint64(buckets)).astype(np.int64)]))
     return np.concatenate(out, axis=1)
 
 
@@ -172,7 +179,8 @@ def remove_repeated_bytes(
     """
     row = [F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row")] if carry else []
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *row)
-    texts, buckets = tg.grouped(plain, "doc_id"), tg.shard_count(docs)
+    buckets = tg.shards_for(plain)
+    texts = tg.grouped(plain, "doc_id", buckets)
     splitters, frequent = _splitters(plain, size, lead, buckets)
 
     def leads(table: pa.Table) -> pa.Table:
@@ -199,11 +207,11 @@ def remove_repeated_bytes(
         before = _held_before(data, s, e, own[owner], size)
         known = np.stack([own[owner], s - offsets[owner], e - offsets[owner] + size])[:, before]
         rows = [(group % buckets, group, b"", known.tobytes())] if before.any() else []
-        s, e, bucket = _dealt(data, np.stack([s, e, at])[:, ~before], splitters, frequent, size, lead)
+        s, e, bucket = _dealt(data, np.stack([s, e, at])[:, ~before], splitters, frequent, size, lead, buckets)
         order = np.argsort(bucket, kind="stable")
         s, e, bucket = s[order], e[order], bucket[order]
         owner = place_of(s)
-        ends = np.searchsorted(bucket, np.arange(len(splitters) + 2))
+        ends = np.searchsorted(bucket, np.arange(buckets + 1))
         for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             if b > a:
                 length = e[a:b] - s[a:b] + size

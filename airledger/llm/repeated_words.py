@@ -28,8 +28,9 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     as the largest; rows that repeat an id are one document when compared, so they never remove each
     other's words. Other columns of ``docs`` are ignored.
     """
-    texts = tg.grouped(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "doc_id")
-    shards, block = tg.shard_count(docs), max(1, (window + 1) // 2)
+    plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    shards, block = tg.shards_for(plain), max(1, (window + 1) // 2)
+    texts = tg.grouped(plain, "doc_id", shards)
 
     def probes(table: pa.Table) -> pa.Table:
         w = words(*utf8(table["text"]))

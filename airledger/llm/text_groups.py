@@ -19,23 +19,25 @@ GROUP = "__group"
 #: One packed list on its way from a group to a shard or back.
 PACKED = f"__shard int, {GROUP} int, keys binary, marks binary"
 _PACKED_ARROW = pa.schema([("__shard", pa.int32()), (GROUP, pa.int32()), ("keys", pa.binary()), ("marks", pa.binary())])
+#: Text for each shard, at most: a group or shard is held in memory at once, so larger tables get more of them.
+SHARD_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
-def group_count(df: DataFrame) -> int:
-    """Twice the session's shuffle partitions, which the user sizes to the data."""
-    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shard_count(df: DataFrame) -> int:
-    """As many shards as shuffle partitions."""
+    """As many shards as shuffle partitions, which the user sizes to the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def grouped(df: DataFrame, id_col: str) -> DataFrame:
-    """The rows dealt into groups by id, shuffled once for all later steps."""
-    n = group_count(df)
-    return df.withColumn(GROUP, F.pmod(F.xxhash64(F.col(id_col)), F.lit(n)).cast("int")).repartition(n // 2, GROUP)
+def shards_for(df: DataFrame, text_col: str = "text") -> int:
+    """As many shards as shuffle partitions, or more if one would get over ``SHARD_BYTES`` of text."""
+    size = df.select(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(shard_count(df), -(-size // SHARD_BYTES))
+
+
+def grouped(df: DataFrame, id_col: str, shards: int) -> DataFrame:
+    """The rows dealt into groups by id, two for each shard, shuffled once for all later steps."""
+    return df.withColumn(GROUP, F.pmod(F.xxhash64(F.col(id_col)), F.lit(2 * shards)).cast("int")).repartition(shards, GROUP)
 
 
 def ids(table: pa.Table, id_col: str) -> np.ndarray:

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from airledger.llm import repeated_bytes
+from airledger.llm import repeated_bytes, text_groups
 from airledger.llm.near_copies import group_near_copies
 from airledger.llm.repeated_bytes import remove_repeated_bytes, without_repeated_bytes
 from airledger.llm.repeated_words import remove_repeated_words
@@ -108,6 +108,24 @@ def test_a_leading_string_of_most_documents_is_spread_and_loses_no_repeat(spark)
             assert buckets.setdefault(data[k : k + 50].tobytes(), bucket) == bucket
 
 
+def test_larger_tables_get_more_groups_and_shards_and_the_same_results(spark, monkeypatch):
+    docs = spark.createDataFrame(odd_rows(), SCHEMA)
+    few = [as_sorted(tuple(map(str, r)) for r in f(docs).collect()) for f in (remove_repeated_bytes, remove_repeated_words)]
+    size = sum(len((r[1] or "").encode()) for r in odd_rows())
+    monkeypatch.setattr(text_groups, "SHARD_BYTES", size // 30)
+    assert text_groups.shards_for(docs) >= 30
+    assert [as_sorted(tuple(map(str, r)) for r in f(docs).collect()) for f in (remove_repeated_bytes, remove_repeated_words)] == few
+
+
+def test_few_splitters_still_fill_all_buckets():
+    # made-up letters; one splitter alone leaves two ranges
+    data = np.frombuffer("".join(random.Random(6).choices("abcdefgh", k=20_000)).encode(), np.uint8)
+    at = np.arange(0, 19_000, 19)
+    none = np.zeros(0, np.uint64)
+    runs = repeated_bytes._dealt(data, np.stack([at, at, at]), repeated_bytes._leading(data, at[:1]), none, 50, 20, 20)
+    assert sorted(runs[0]) == at.tolist() and len(np.unique(runs[2])) == 20 and runs[2].max() == 19
+
+
 def test_near_copies(spark):
     base = prose(5, 200)
     near = [" ".join(base[:k] + ["other"] + base[k + 1 :]) for k in range(0, 120, 2)]
