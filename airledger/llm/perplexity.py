@@ -1,28 +1,36 @@
 """Judges documents by their perplexity under an n-gram model of trusted text.
 
-The model holds word pairs with interpolated modified Kneser-Ney smoothing. Pair counts are dealt by context, so
-that each shard finishes its own. Trusted text has a fixed upper bound, and so has the model: it is
-broadcast, and the documents, which have no bound, stay where they are. A document is dropped if its perplexity lies far above its language's usual range,
-which quantiles over all documents of that language describe.
+The model holds word pairs with interpolated modified Kneser-Ney smoothing, counted over all trusted text.
+Its counts lie in the shared folder in blocks of bounded size, dealt by the word before. Each task
+reads one block after the other for the pairs of its documents, so neither the driver nor a task holds
+more when trusted text grows, and the documents stay where they are. A document is dropped if its
+perplexity lies far above its language's usual range, which quantiles over all documents of that
+language describe.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airledger.llm import text_groups as tg
-from airledger.llm.stored import saved
+from airledger.llm.stored import saved, shared_folder
 from airledger.llm.text_arrays import by_bytes, mixed, utf8, words
 
-#: Trusted documents, and characters of them, that the model learns from at most: those whose ids hash lowest.
-TRUSTED_DOCUMENTS = 20_000
-TRUSTED_CHARACTERS = 20_000_000
+#: Bytes of trusted text behind one block of the model.
+BLOCK_BYTES = 8 << 20
+#: Bytes of documents for which a task goes through the model's blocks at once.
+HELD_BYTES = 8 << 20
 #: Distances from the median to the upper quartile beyond which a document is dropped.
 REACH = 5.0
 _START = np.uint64(0x57A27)
-_CONTEXT, _ENDING = np.uint64(1), np.uint64(2)
+_PAIRS = "block int, before binary, word binary, n binary"
+_ENDINGS = "block int, word binary, n binary"
 
 
 def _pairs(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,74 +41,127 @@ def _pairs(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, w.codes, w.first
 
 
-def _keys(before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the pair, of the word before as a context, and of the word as an ending."""
-    return mixed(before * np.uint64(3) + word), mixed(before ^ _CONTEXT), mixed(word ^ _ENDING)
+def _distinct(before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index for each distinct pair, in the order of the word before and the word; each pair's place there."""
+    _, at, place = np.unique(mixed(before * np.uint64(3) + word), return_index=True, return_inverse=True)
+    order = np.lexsort((word[at], before[at]))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return at[order], rank[place]
 
 
-def model_values(trusted: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sorted keys and their values, and an unseen word's share.
+class Model(NamedTuple):
+    """Where the counts lie, how many blocks they have, the discounts of pairs seen 1, 2 and 3 times or more, and all pair types."""
+
+    pairs: str
+    endings: str
+    blocks: int
+    cuts: np.ndarray
+    types: float
 
-    A pair has its discounted share, a context the weight it leaves to single words, an ending its share.
-    """
+
+def learned(trusted: DataFrame, block_bytes: int = BLOCK_BYTES) -> Model:
+    """Count the word pairs of the column ``text``, and for each word how many different words it follows."""
+    spark, size = trusted.sparkSession, trusted.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, pairs_at, endings_at = size // block_bytes + 1, shared_folder(trusted), shared_folder(trusted)
+    raw = lambda parts: pa.array([p.tobytes() for p in parts], pa.binary())
 
     def pairs(batches):
-        for b in by_bytes(batches, 0):
+        for b in by_bytes(batches, 0, HELD_BYTES):
             before, word, _ = _pairs(b.column(0))
-            key, at, n = np.unique(_keys(before, word)[0], return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["before", "word", "n"])
+            at, place = _distinct(before, word)
+            n, cut = np.bincount(place, minlength=len(at)).astype(np.int32), tg.by_shard(before[at], blocks)[1:-1]
+            yield pa.record_batch([pa.array(range(blocks), pa.int32()), *(raw(np.split(x, cut)) for x in (before[at], word[at], n))], ["block", "before", "word", "n"])
+
+    def add(table: pa.Table) -> pa.Table:
+        before, word = (tg.joined(table[c].to_pylist()) for c in ("before", "word"))
+        at, place = _distinct(before, word)
+        n = np.bincount(place, tg.joined(table["n"].to_pylist(), np.int32), len(at)).astype(np.int64)
+        return pa.table([table["block"][:1], *(raw([x]) for x in (before[at], word[at], n))], names=["block", "before", "word", "n"])
 
-    counts = saved(trusted.select("text").mapInArrow(pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n")))
-    n = counts.agg(*(F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)), F.countDistinct("word"), F.count(F.lit(1))).first()
+    def endings(batches):
+        for b in batches:
+            for held in b.column(2):
+                word, n = np.unique(np.frombuffer(held.as_buffer(), np.uint64), return_counts=True)
+                cut = tg.by_shard(word, blocks)[1:-1]
+                yield pa.record_batch([pa.array(range(blocks), pa.int32()), raw(np.split(word, cut)), raw(np.split(n, cut))], ["block", "word", "n"])
+
+    def add_endings(table: pa.Table) -> pa.Table:
+        word, place = np.unique(tg.joined(table["word"].to_pylist()), return_inverse=True)
+        n = np.bincount(place, tg.joined(table["n"].to_pylist(), np.int64), len(word)).astype(np.int64)
+        return pa.table([table["block"][:1], raw([word]), raw([n])], names=["block", "word", "n"])
+
+    def seen(batches):
+        for b in batches:
+            for held in b.column(0):
+                n = np.frombuffer(held.as_buffer(), np.int64)
+                yield pa.record_batch([pa.array([int(x)]) for x in (*((n == i).sum() for i in (1, 2, 3, 4)), len(n))], ["n1", "n2", "n3", "n4", "n"])
+
+    stored = lambda path, kind: spark.read.schema(kind).parquet(path)
+    trusted.select("text").mapInArrow(pairs, _PAIRS).groupBy("block").applyInArrow(add, _PAIRS).write.partitionBy("block").parquet(pairs_at)
+    counts = stored(pairs_at, _PAIRS).select("block", "before", "word").mapInArrow(endings, _ENDINGS)
+    counts.groupBy("block").applyInArrow(add_endings, _ENDINGS).write.partitionBy("block").parquet(endings_at)
+    sums = stored(pairs_at, _PAIRS).select("n").mapInArrow(seen, "n1 long, n2 long, n3 long, n4 long, n long")
+    *n, every = (x or 0 for x in sums.groupBy().sum().first())
+    vocabulary = stored(endings_at, _ENDINGS).select(F.sum(F.octet_length("word"))).first()[0] or 0
     base = n[0] / max(1, n[0] + 2 * n[1])
     cuts = [min(i, max(0.0, i - (i + 1) * base * n[i] / n[i - 1])) if n[i - 1] else 0.5 for i in (1, 2, 3)]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    context = Window.partitionBy("before")
-    shares = counts.select("before", "word", ((F.col("n") - cut) / F.sum("n").over(context)).alias("share"), (F.sum(cut).over(context) / F.sum("n").over(context)).alias("freed"))
     # half of one pair type goes to each word, seen or not, so that no word is impossible
-    types = float(n[5] + 0.5 * (n[4] + 1))
-    endings = counts.groupBy("word").agg(((F.count(F.lit(1)) + 0.5) / types).alias("share"))
-
-    def packed(batches):
-        for b in batches:
-            if b.num_columns == 2:
-                word, share = b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()
-                keys, values = _keys(word, word)[2], share
-            else:
-                before, word = (b.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-                pair, contexts, _ = _keys(before, word)
-                contexts, at = np.unique(contexts, return_index=True)
-                keys, values = np.concatenate([pair, contexts]), np.concatenate([b.column(2).to_numpy(), b.column(3).to_numpy()[at]])
-            yield pa.record_batch([pa.array([keys.tobytes()]), pa.array([values.tobytes()])], ["keys", "held"])
-
-    rows = [r for df in (shares, endings) for r in df.mapInArrow(packed, "keys binary, held binary").collect()]
-    keys, values = (np.frombuffer(b"".join(r[i] for r in rows), t) for i, t in enumerate((np.uint64, np.float64)))
-    keys, at = np.unique(keys, return_index=True)
-    return keys, values[at], 0.5 / types
-
-
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return Model(pairs_at, endings_at, blocks, np.array([0.0, *cuts]), every + 0.5 * (vocabulary // 8 + 1))
+
+
+def _block(folder: str, block: int, columns: list[str]) -> list[np.ndarray]:
+    """The columns of one stored block, the last one as counts."""
+    files, root = fs.FileSystem.from_uri(folder)
+    found = files.get_file_info(fs.FileSelector(f"{root}/block={block}", allow_not_found=True))
+    tables = [pq.ParquetFile(files.open_input_file(f.path)).read(columns) for f in found if f.path.endswith(".parquet")]
+    return [tg.joined([x for t in tables for x in t[c].to_pylist()], np.int64 if c == "n" else np.uint64) for c in columns]
+
+
+def _shares(model: Model, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The probability of each word after the word before it; pairs come in the order of the latter."""
+    words_, place = np.unique(word, return_inverse=True)
+    follows, share, left = np.zeros(len(words_)), np.zeros(len(word)), np.ones(len(word))
+    cut, word_cut = tg.by_shard(before, model.blocks), tg.by_shard(words_, model.blocks)
+    for i in range(model.blocks):
+        a, b = word_cut[i : i + 2]
+        if b > a:
+            known, n = _block(model.endings, i, ["word", "n"])
+            follows[a:b] = np.append(n, 0)[tg.found(words_[a:b], known)]
+        a, b = cut[i : i + 2]
+        if b > a:
+            first, second, n = _block(model.pairs, i, ["before", "word", "n"])
+            if not len(n):
+                continue
+            off, new = model.cuts[np.minimum(n, 3)], np.concatenate([[True], first[1:] != first[:-1]])
+            start = np.flatnonzero(new)
+            total, freed = np.add.reduceat(n, start), np.add.reduceat(off, start)
+            context = tg.found(before[a:b], first[start])
+            # the context's number and the word's upper bits are in the stored order already
+            key = lambda number, w: number.astype(np.uint64) << np.uint64(40) | w >> np.uint64(24)
+            at = tg.found(key(context, word[a:b]), key(np.cumsum(new) - 1, second))
+            share[a:b] = np.where((at >= 0) & (context >= 0), (n - off)[at], 0.0) / total[context]
+            left[a:b] = np.where(context >= 0, freed[context] / total[context], 1.0)
+    return share + left * ((follows + 0.5) / model.types)[place]
+
+
+def judged(docs: DataFrame, labels: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each document: doc_id, lang, n_words, perplexity and kept.
 
-    The model learns from documents with quality 1 that are not toxic. Words are runs without ASCII
+    The model learns from all documents with quality 1 that are not toxic. Words are runs without ASCII
     white space, A-Z lowered. A null or empty text has no perplexity and is dropped; a null language
     is a language of its own. Without trusted documents all words are equally likely and only empty
     texts are dropped. Other columns of ``docs`` are ignored.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").dropna().distinct()
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
-    sized = plain.select("doc_id", F.length("text").alias("size")).join(good, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    good = saved(sized.withColumn("so_far", so_far).where(F.col("so_far") <= TRUSTED_CHARACTERS).select("doc_id").distinct())
-    model = docs.sparkSession.sparkContext.broadcast(model_values(plain.join(F.broadcast(good), "doc_id", "left_semi")))
+    model = learned(plain.join(F.broadcast(good), "doc_id", "left_semi"), block_bytes)
 
     def score(batches):
-        known, held, unseen = model.value
-        value = lambda keys, other: np.append(held, other)[tg.found(keys, known)]
-        for b in by_bytes(batches, 1):
+        for b in by_bytes(batches, 1, HELD_BYTES):
             before, word, first = _pairs(b.column(1))
-            pair, context, ending = _keys(before, word)
-            logs = np.log(value(pair, 0.0) + value(context, 1.0) * value(ending, unseen))
+            at, place = _distinct(before, word)
+            logs = np.log(_shares(model, before[at], word[at]))[place]
             n = np.diff(first)
             total = np.diff(np.concatenate([[0], np.cumsum(logs)])[first])
             mean = pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0)

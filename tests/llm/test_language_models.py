@@ -79,3 +79,20 @@ def test_perplexity_equals_plain_kneser_ney(spark):
         else:
             assert r.perplexity is None and not r.kept
     assert all(r.kept == (r.n_words > 0) for r in perplexity.judged(docs, labels.limit(0)).collect())
+
+
+def test_perplexity_learns_from_all_trusted_documents_in_any_number_of_blocks(spark):
+    n = 21_000
+    docs = spark.range(n).selectExpr("id as doc_id", "concat('w', id) as text", "'en' as lang")
+    labels = spark.range(n).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    want = (n + 0.5 * (n + 1)) / 1.5  # each word follows the start once, so all are equally likely
+    for block_bytes in (perplexity.BLOCK_BYTES, 30_000):
+        got = perplexity.judged(docs, labels, block_bytes).agg(F.min("perplexity"), F.max("perplexity"), F.count("perplexity")).first()
+        assert abs(got[0] / want - 1) < 1e-9 and abs(got[1] / want - 1) < 1e-9 and got[2] == n
+
+
+def test_perplexity_is_the_same_in_one_block_and_in_many(spark):
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(made_up_texts(60))], "doc_id long, text string, lang string")
+    labels = spark.range(0, 60, 2).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    one, many = ({r.doc_id: r.perplexity for r in perplexity.judged(docs, labels, size).collect()} for size in (perplexity.BLOCK_BYTES, 500))
+    assert one.keys() == many.keys() and all(one[i] == many[i] or abs(one[i] / many[i] - 1) < 1e-9 for i in one)
