@@ -8,6 +8,7 @@ from airledger.jobs import flights, landing, live, messages, refresh, streams, t
 JOBS = [
     trips.clean_trips_green,
     flights.clean_flights,
+    trips.clean_trips_all,
 ]
 
 
