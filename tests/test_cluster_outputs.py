@@ -9,6 +9,7 @@ JOBS = [
     trips.clean_trips_green,
     flights.clean_flights,
     trips.clean_trips_all,
+    trips.clean_trips_yellow,
 ]
 
 
