@@ -10,6 +10,7 @@ JOBS = [
     flights.clean_flights,
     trips.clean_trips_all,
     trips.clean_trips_yellow,
+    landing.compact_csv_folder,
 ]
 
 
