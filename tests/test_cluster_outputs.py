@@ -11,6 +11,7 @@ JOBS = [
     trips.clean_trips_all,
     trips.clean_trips_yellow,
     landing.compact_csv_folder,
+    streams.compact_live_files,
 ]
 
 
