@@ -12,6 +12,7 @@ JOBS = [
     trips.clean_trips_yellow,
     landing.compact_csv_folder,
     streams.compact_live_files,
+    messages.encode_flight_messages,
 ]
 
 
