@@ -13,6 +13,7 @@ JOBS = [
     landing.compact_csv_folder,
     streams.compact_live_files,
     messages.encode_flight_messages,
+    messages.encode_rides,
 ]
 
 
