@@ -14,6 +14,7 @@ JOBS = [
     streams.compact_live_files,
     messages.encode_flight_messages,
     messages.encode_rides,
+    flights.fact_flights,
 ]
 
 
