@@ -15,6 +15,7 @@ JOBS = [
     messages.encode_flight_messages,
     messages.encode_rides,
     flights.fact_flights,
+    flights.fact_flights_hinted,
 ]
 
 
