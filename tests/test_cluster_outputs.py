@@ -16,6 +16,7 @@ JOBS = [
     messages.encode_rides,
     flights.fact_flights,
     flights.fact_flights_hinted,
+    flights.incremental_fact_by_month,
 ]
 
 
