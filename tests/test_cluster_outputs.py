@@ -18,6 +18,7 @@ JOBS = [
     flights.fact_flights_hinted,
     flights.incremental_fact_by_month,
     flights.fact_flights_with_ids,
+    landing.ingest_monthly_archives,
 ]
 
 
