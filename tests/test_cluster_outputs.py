@@ -19,6 +19,7 @@ JOBS = [
     flights.incremental_fact_by_month,
     flights.fact_flights_with_ids,
     landing.ingest_monthly_archives,
+    live.latest_flight_status,
 ]
 
 
