@@ -20,6 +20,7 @@ JOBS = [
     flights.fact_flights_with_ids,
     landing.ingest_monthly_archives,
     live.latest_flight_status,
+    streams.live_departures_hourly_stream,
 ]
 
 
