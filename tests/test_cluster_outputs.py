@@ -21,6 +21,7 @@ JOBS = [
     landing.ingest_monthly_archives,
     live.latest_flight_status,
     streams.live_departures_hourly_stream,
+    live.predict_live_arrival_delays,
 ]
 
 
