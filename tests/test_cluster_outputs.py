@@ -22,6 +22,7 @@ JOBS = [
     live.latest_flight_status,
     streams.live_departures_hourly_stream,
     live.predict_live_arrival_delays,
+    flights.publish_outputs,
 ]
 
 
