@@ -23,6 +23,7 @@ JOBS = [
     streams.live_departures_hourly_stream,
     live.predict_live_arrival_delays,
     flights.publish_outputs,
+    refresh.refresh_warehouse,
 ]
 
 
