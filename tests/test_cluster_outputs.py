@@ -24,6 +24,7 @@ JOBS = [
     live.predict_live_arrival_delays,
     flights.publish_outputs,
     refresh.refresh_warehouse,
+    streams.stream_fan_out,
 ]
 
 
