@@ -25,6 +25,7 @@ JOBS = [
     flights.publish_outputs,
     refresh.refresh_warehouse,
     streams.stream_fan_out,
+    streams.stream_flights_to_files,
 ]
 
 
