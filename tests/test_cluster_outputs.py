@@ -26,6 +26,7 @@ JOBS = [
     refresh.refresh_warehouse,
     streams.stream_fan_out,
     streams.stream_flights_to_files,
+    streams.stream_flights_to_table,
 ]
 
 
