@@ -27,6 +27,7 @@ JOBS = [
     streams.stream_fan_out,
     streams.stream_flights_to_files,
     streams.stream_flights_to_table,
+    streams.stream_flights_with_cities,
 ]
 
 
