@@ -22,7 +22,7 @@ ROUNDS = 5
 _STRETCH = 64
 _BLOCKS = 16
 #: Tasks' counts are summed in so many parts for each block of classes, then these.
-_FIRST_SUMS = 32
+_FIRST_SUMS = 8
 _SLICE_BYTES = 1 << 21
 _END = np.uint64(0x5EED5EED5EED5EED)
 _SHIFT = np.uint64(48)
