@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airledger.llm import text_groups as tg
+from airledger.llm.stored import saved
 from airledger.llm.text_arrays import by_bytes, utf8, words
 
 STATES = 6
@@ -176,7 +177,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         counts, cut, group = np.bincount(place, learned, len(keys)).astype(np.int64), tg.by_shard(keys, shards), table[tg.GROUP][0].as_py()
         return tg.packed([(i, group, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a])
 
-    answers = tg.exchange(tg.per_group(texts, vocabulary), _totals)
+    answers = saved(tg.exchange(tg.per_group(texts, vocabulary), _totals))  # read twice, counted once
     by_class = np.zeros((2, CLASSES), np.int64)
     for r in answers.where(F.col(tg.GROUP) == -1).select("marks").collect():
         c, n, v = np.frombuffer(bytes(r.marks), np.int64).reshape(3, -1)

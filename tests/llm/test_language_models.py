@@ -43,6 +43,12 @@ def test_hidden_state_scores_equal_a_plain_forward_recursion(spark):
         assert abs(r.base_score - base) < 1e-6 and abs(r.score - score) < 1e-6
 
 
+def test_word_counts_are_stored_before_texts_are_scored(spark):
+    df = spark.createDataFrame(list(enumerate(made_up_texts(20))), "doc_id long, text string")
+    plan = hidden_states.score_texts(df, F.lit(False))._jdf.queryExecution().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "FlatMapGroupsInArrow" not in plan
+
+
 def test_hidden_states_learn_from_empty_and_long_texts(spark):
     for texts in ([None, ""], ["one"], [None, "long " * 40_000], []):
         df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
