@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from airledger.llm.stored import shared_folder
-from airledger.llm.text_arrays import PUNCTUATION, owners, utf8, words
+from airledger.llm.text_arrays import PUNCTUATION, by_bytes, owners, utf8, words
 from airledger.llm.text_groups import spans_to_mask
 
 WINDOW_WORDS = 10
@@ -27,6 +27,8 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 1 << 20
 #: Bytes of documents that a task streams through one automaton before it builds the next.
 HELD_BYTES = 64 << 20
+#: Bytes of documents whose words are taken apart at a time.
+_SLICE_BYTES = 1 << 21
 #: Documents whose words are leaked beyond this share are dropped whole.
 COVERAGE_LIMIT = 0.5
 FOUND = "__leaks"
@@ -188,7 +190,7 @@ def with_leaks(
 
     def run(batches):
         built, auto = -1, None
-        for held in _held(batches, HELD_BYTES if blocks > 1 else 0):
+        for held in _held(by_bytes(batches, column, _SLICE_BYTES), HELD_BYTES if blocks > 1 else 0):
             streams = [words(*utf8(b.column(column)), PUNCTUATION, lower=True) for b in held]
             hits = [np.zeros(len(w.codes), bool) for w in streams]
             found_items = [[set() for _ in range(len(b))] for b in held]

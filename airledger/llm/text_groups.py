@@ -150,7 +150,7 @@ def spans_to_mask(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     change = np.zeros(n + 1, np.int32)
     np.add.at(change, starts, 1)
     np.add.at(change, ends, -1)
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(change[:-1], dtype=np.int32, out=change[:-1]) > 0
 
 
 def rebuilt(data: np.ndarray, keep: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,9 +4,11 @@ import io
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from airledger.llm import benchmark_leaks, hidden_states, packing, perplexity, quality_rules, url_filters, warc
@@ -178,3 +180,15 @@ def test_reader_recovers_after_damage():
     assert [re.sub(r"\D", "", r.headers.get("warc-record-id", "gap")) for r in found] == ["0", "", "2", "", "3", "4", "5"]
     assert (found[1].at, found[1].size) == (len(records[0]), len(records[1])) and found[3].payload == b"abc"
     assert sum(r.size for r in found) == len(data)
+
+
+def test_leaks_are_sought_in_a_slice_of_the_documents_at_a_time(spark, monkeypatch):
+    docs, bench = spark.createDataFrame([("a",)], "text string"), spark.createDataFrame([("q", prose(1, 40))], "item_id string, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run, text = benchmark_leaks.with_leaks(docs, bench), prose(2, 5000)
+    batch = pa.record_batch([pa.array([text] * 1000)], ["text"])
+    tracemalloc.start()
+    assert sum(len(b) for b in run([batch])) == 1000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * batch.nbytes
