@@ -208,8 +208,12 @@ def _index(terms: list[bytes], counts: list[bytes], corpus: Corpus) -> tuple[np.
 
 
 def fill_windows(lengths: list[int], terms: list[bytes], counts: list[bytes], window: int, corpus: Corpus) -> list[list[int]]:
-    """Put pieces shorter than a window together: a seed, its nearest unused neighbours, then what fits."""
-    first, doc, weight, queries = _index(terms, counts, corpus)
+    """Put pieces shorter than a window together: a seed, its nearest unused neighbours, then what fits.
+
+    Seeds look only among documents that are unused and short enough. The index is narrowed to these
+    again whenever a fifth of them are used or seeds have room for longer ones.
+    """
+    *index, queries = _index(terms, counts, corpus)
     size_of = np.array(lengths, np.int64)
     free, stacks, present, out = size_of > 0, [[] for _ in range(window + 1)], 0, []
     order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
@@ -217,12 +221,20 @@ def fill_windows(lengths: list[int], terms: list[bytes], counts: list[bytes], wi
         if free[i]:
             stacks[lengths[i]].append(i)
             present |= 1 << lengths[i]
+    longest = indexed = -1
     for seed in order:
         if not free[seed]:
             continue
+        if window - lengths[seed] > longest or np.count_nonzero(fits & free) < 0.8 * indexed:
+            longest = window - lengths[seed] + window // 16
+            fits = free & (size_of <= longest)
+            indexed, kept = np.count_nonzero(fits), fits[index[1]]
+            first, doc, weight = np.concatenate([[0], np.cumsum(kept)])[index[0]], index[1][kept], index[2][kept]
         free[seed], row, room = False, [seed], window - lengths[seed]
         if room and len(queries[seed]):
-            spans = [slice(a, b) for a, b in zip(first[queries[seed]].tolist(), first[queries[seed] + 1].tolist(), strict=True)]
+            begin, end = first[queries[seed]], first[queries[seed] + 1]
+            some = end > begin
+            spans = [slice(a, b) for a, b in zip(begin[some].tolist(), end[some].tolist(), strict=True)] or [slice(0)]
             score = np.bincount(np.concatenate([doc[s] for s in spans]), np.concatenate([weight[s] for s in spans]), len(lengths))
             score[~free] = 0
             while room:

@@ -192,3 +192,16 @@ def test_leaks_are_sought_in_a_slice_of_the_documents_at_a_time(spark, monkeypat
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 3 * batch.nbytes
+
+
+def test_used_and_too_long_documents_are_not_scored_again(monkeypatch):
+    draw, n, read = np.random.default_rng(5), 400, []
+    terms = [np.unique(draw.integers(0, 60, 20)).astype(np.uint32) << 10 for _ in range(n)]
+    holders = np.bincount(np.concatenate(terms) >> 10, minlength=1 << 22)
+    lengths = draw.integers(5, 95, n).tolist()
+    args = [t.tobytes() for t in terms], [bytes([1] * len(t)) for t in terms], 100, packing.Corpus(n, 17.0, holders)
+    postings, count = sum(map(len, terms)), np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *a, **k: (read.append(len(x)), count(x, *a, **k))[1])
+    windows = packing.fill_windows(lengths, *args)
+    assert sorted(i for w in windows for i in w) == list(range(n)) and all(sum(lengths[i] for i in w) <= 100 for w in windows)
+    assert sum(read) < 0.15 * postings * len(windows)
