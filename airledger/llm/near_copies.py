@@ -125,6 +125,7 @@ def branched(signatures: DataFrame, trees: int) -> tuple[DataFrame, DataFrame, D
     """Members of small nodes, pairs with the leaders of large ones, members of those that stay large.
 
     Large nodes are few, so each level's list of them is a small table that joins without a shuffle.
+    What goes on to the next level is stored, so that no level is joined again for those below it.
     """
     tree = F.posexplode(F.expr(f"transform(sequence(0, {trees - 1}), t -> slice(tokens, t * {LEVELS} + 1, {LEVELS}))")).alias("tree", "way")
     rows, members = signatures.select("doc_id", "n_shingles", "sketch", tree), None
@@ -133,7 +134,7 @@ def branched(signatures: DataFrame, trees: int) -> tuple[DataFrame, DataFrame, D
         crowds = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a")).where(F.col("n") > NODE_DOCUMENTS).drop("n"))
         small = rows.join(crowds, "node", "left_anti").select("doc_id", "n_shingles", "sketch", "node")
         members = small if members is None else members.union(small)
-        rows = rows.join(crowds, "node", "left_semi")
+        rows = saved(rows.join(crowds, "node", "left_semi"))
     led = rows.select("node", "doc_id").join(crowds, "node").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
     return members, led.distinct(), rows.select("node", "doc_id")
 
@@ -176,21 +177,30 @@ def _shingle_rows(shingle: int):
     return run
 
 
-def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int, trees: int) -> tuple[DataFrame, DataFrame]:
+def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int, floor: float, trees: int) -> tuple[DataFrame, DataFrame]:
     """Small nodes of several components below those that stayed large, and what is large at the last level.
 
-    A node whose documents all belong to one component has nothing left to link.
+    A node whose documents all belong to one component has nothing left to link, and neither has a document
+    with so many shingles that no other holds that it cannot share ``floor`` of them.
     """
     part = links.select("doc_id", F.col("component_id").alias("part"))
     of = lambda rows: rows.join(part, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
     several = F.col("low") != F.col("high")
     sides = (F.min("part").alias("low"), F.max("part").alias("high"))
-    open_nodes = of(crowded).groupBy("node").agg(*sides).where(several).select("node")
-    docs = saved(of(signatures.join(crowded.join(open_nodes, "node").select("doc_id").distinct(), "doc_id").select("doc_id", "n_shingles", "sketch")))
+    placed = saved(of(crowded))
+
+    def undecided(placed: DataFrame) -> DataFrame:
+        nodes = placed.groupBy("node").agg(*sides).where(several).select("node")
+        return placed.join(nodes, "node").select("doc_id", "part").distinct()
+
+    docs = saved(signatures.join(undecided(placed), "doc_id").select("doc_id", "n_shingles", "sketch", "part"))
     own = texts.join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     own = saved(own.select("doc_id", "text").repartition(tg.shard_count(texts)))
     held = own.mapInArrow(_shingle_rows(shingle), "doc_id long, code long").groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
     docs = docs.join(held.where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")), "doc_id", "left").fillna(0, ["own"])
+    docs = saved(docs.where(F.col("n_shingles") - F.col("own") >= (floor - 1e-9) * F.col("n_shingles")))
+    docs = saved(docs.join(undecided(placed.join(docs.select("doc_id"), "doc_id")).select("doc_id"), "doc_id"))
+    own = own.join(docs.select("doc_id"), "doc_id", "left_semi")
     rows = saved(own.mapInArrow(_deep_nodes(shingle, trees), "doc_id long, nodes array<long>").join(docs, "doc_id"))
     members = None
     for i in range(len(_DEPTHS)):
@@ -325,7 +335,7 @@ def group_near_copies(
     links = components(confirmed_links(plain, shards, nearest, shingle, percent))
     more = linked(saved(parted(pairs.join(nearest, ["a", "b"], "left_anti"), links)))
     links = components(more.union(links.select("doc_id", "component_id")))
-    members, large = branched_on(plain, distinct, crowded, links, shingle, trees_for(RECALL, percent / 100, _DEPTHS[3]))
+    members, large = branched_on(plain, distinct, crowded, links, shingle, percent / 100, trees_for(RECALL, percent / 100, _DEPTHS[3]))
     for pairs in (lambda: alike(members).distinct(), lambda: stray_pairs(large, links)):
         links = components(linked(saved(pairs())).union(links.select("doc_id", "component_id")))
     same = signatures.select("doc_id", "n_shingles", "whole").join(sets.select("whole", "n_shingles", F.col("first.doc_id").alias("first_id")), ["whole", "n_shingles"], "left")

@@ -167,3 +167,19 @@ def test_large_group_with_strays_around_the_threshold(spark):
     assert 3 < len(set(part.tolist())) < 900
     got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
     assert [r.component_id for r in got.orderBy("doc_id").collect()] == part.tolist()
+
+
+def test_large_nodes_are_stored_and_documents_too_far_from_all_leave_them(spark, monkeypatch):
+    # made-up texts: eight near copies, and two that share half of their words
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*base, f"end{i}"]) for i in range(8)] + [" ".join([*base[:40], *(f"own{i}x{k}" for k in range(40))]) for i in (8, 9)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    run, schema = near_copies._signatures(3, 2 * near_copies.LEVELS)
+    signatures = near_copies.saved(df.mapInArrow(run, schema))
+    monkeypatch.setattr(near_copies, "NODE_DOCUMENTS", 3)
+    members, _, _ = near_copies.branched(signatures, 2)
+    assert "LeftSemi" not in members._jdf.queryExecution().analyzed().toString()
+    node = spark.createDataFrame([(1, i) for i in range(10)], "node long, doc_id long")
+    links = spark.createDataFrame([(i, 0) for i in range(8)], "doc_id long, component_id long")
+    members, large = near_copies.branched_on(df, signatures, node, links, 3, 0.8, 2)
+    assert members.count() == large.count() == 0
