@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from airledger.llm import repeated_bytes, text_groups
+from airledger.llm import near_copies, repeated_bytes, text_groups
 from airledger.llm.near_copies import group_near_copies
 from airledger.llm.repeated_bytes import remove_repeated_bytes, without_repeated_bytes
 from airledger.llm.repeated_words import remove_repeated_words
