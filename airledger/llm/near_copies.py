@@ -8,6 +8,9 @@ margin. Every pair they let through is then confirmed on the two full shingle se
 document's pair with its smallest partner, then, of all others, those that still lie in different
 components. Nodes that stay large and hold several components branch on, in more trees, until each part is
 small or all of one component, so that no node ever compares all its documents with each other.
+
+A task takes a node apart by itself, down to the last level. Only nodes with too many documents for one
+task are first branched by joins.
 """
 
 from __future__ import annotations
@@ -31,8 +34,11 @@ RECALL = 0.999
 #: are compared at once. ``RECALL`` holds down to the fourth of these levels.
 _DEPTHS = (5, 7, 9, 12, 16, 22, 30)
 _DEEP_DOCUMENTS = 256
-_SKETCH = 64
-#: How far below the threshold a sketch may lie: over four standard errors of 64 samples.
+#: Documents of one node that a task may hold at once, at about 200 bytes each.
+TASK_DOCUMENTS = 1 << 14
+#: Samples in a sketch, and in the sketches of documents in nodes that stay large, where most pairs lie near the threshold.
+_SKETCH, _DEEP_SKETCH = 64, 256
+#: How far below the threshold a sketch may lie: over four standard errors of 64 samples; half of it for 256.
 _MARGIN = 0.2
 
 
@@ -86,21 +92,55 @@ def _signatures(shingle: int, tokens: int):
 
 
 def _alike(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray, floor: float) -> np.ndarray:
-    return ((a == b).mean(axis=1) >= floor - _MARGIN) & (np.minimum(na, nb) >= (floor - 1e-9) * np.maximum(na, nb))
+    return ((a == b).mean(axis=1) >= floor - _MARGIN * math.sqrt(_SKETCH / a.shape[1])) & (np.minimum(na, nb) >= (floor - 1e-9) * np.maximum(na, nb))
+
 
+def _stops(nodes: np.ndarray, level: np.ndarray, part: np.ndarray, most: int) -> np.ndarray:
+    """The level at which each document's node is small enough to be compared; -1 if all of it is one component.
 
-def _pairs_in_nodes(floor: float):
+    ``level`` says from where on a node is complete. What is still large at the last level gets the number of levels.
+    """
+    stop, left = np.full(len(nodes), -1), np.arange(len(nodes))
+    for i in range(nodes.shape[1]):
+        rows, later = left[level[left] <= i], left[level[left] > i]
+        if len(rows):
+            rows = rows[np.argsort(nodes[rows, i], kind="stable")]
+            node = nodes[rows, i]
+            at = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+            size = np.diff(np.append(at, len(rows)))
+            several = np.minimum.reduceat(part[rows], at) != np.maximum.reduceat(part[rows], at)
+            stop[rows[np.repeat(several & (size <= most), size)]] = i
+            rows = rows[np.repeat(several & (size > most), size)]
+        left = np.concatenate([rows, later])
+    stop[left] = nodes.shape[1]
+    return stop
+
+
+def _pairs_in_nodes(floor: float, most: int):
     """Pairs of small nodes that lie in different components and may be linked; a shard holds many nodes.
 
     Their sketches must be alike, and the shingles that no other document holds must leave enough to share.
+    Nodes with more than ``most`` documents branch on. Members of those that are large at the last level come
+    with their node and its smallest id.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        node, doc, n = (table[c].to_numpy() for c in ("node", "doc_id", "n_shingles"))
-        order = np.lexsort((doc, node))
-        node, doc, n = node[order], doc[order], n[order]
-        own, part = (table[c].to_numpy()[order] for c in ("own", "part"))
-        sketch = _rows_of_bytes(table["sketch"])[order]
+        doc, n, own, part, level = (table[c].to_numpy() for c in ("doc_id", "n_shingles", "own", "part", "level"))
+        nodes = table["nodes"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        stop = _stops(nodes, level, part, most)
+        large = np.flatnonzero(stop == nodes.shape[1])
+        crowd, leader = nodes[large, -1], np.zeros(0, np.int64)
+        if len(large):
+            known, at = np.unique(crowd, return_inverse=True)
+            leader = np.full(len(known), np.iinfo(np.int64).max)
+            np.minimum.at(leader, at, doc[large])
+            leader = leader[at]
+        some = np.flatnonzero((stop >= 0) & (stop < nodes.shape[1]))
+        node = nodes[some, stop[some]]
+        order = np.lexsort((doc[some], node))
+        node, some = node[order], some[order]
+        sketch = _rows_of_bytes(table["sketch"].take(pa.array(some)))
+        members, doc, n, own, part = doc[large], doc[some], n[some], own[some], part[some]
         left, right, step = [], [], 1
         while step < len(node) and (same := np.flatnonzero(node[step:] == node[:-step])).size:
             same = same[part[same] != part[same + step]]
@@ -112,31 +152,44 @@ def _pairs_in_nodes(floor: float):
             step += 1
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
         pairs = np.unique(np.stack([a, b]), axis=1) if len(a) else np.stack([a, b])
-        return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+        a, b = np.concatenate([pairs, np.stack([leader, members])], axis=1)
+        crowd = pa.concat_arrays([pa.nulls(pairs.shape[1], pa.int64()), pa.array(crowd, pa.int64())])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "node": crowd})
 
     return run
 
 
 def _rows_of_bytes(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1 if len(column) else _SKETCH)
 
 
-def branched(signatures: DataFrame, trees: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Members of small nodes, pairs with the leaders of large ones, members of those that stay large.
+def for_tasks(rows: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's node from which on one task can go on, and members of nodes too large for that at the last level.
 
-    Large nodes are few, so each level's list of them is a small table that joins without a shuffle.
     What goes on to the next level is stored, so that no level is joined again for those below it.
     """
+    members = None
+    for level in range(levels):
+        rows = rows.withColumn("node", F.get("nodes", F.lit(level)))
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+        crowds = saved(sizes.where(F.col("n") > TASK_DOCUMENTS))
+        none = crowds.isEmpty()
+        small = (rows if none else rows.join(crowds, "node", "left_anti")).withColumn("level", F.lit(level))
+        members = small if members is None else members.unionByName(small)
+        if none:
+            return members, rows.where("false").select("node", "doc_id")
+        rows = saved(rows.join(crowds.where("low != high").select("node"), "node", "left_semi"))
+    return members, rows.select("node", "doc_id")
+
+
+def branched(signatures: DataFrame, trees: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Members of nodes for tasks, pairs with the leaders of nodes too large for a task, members of these."""
     tree = F.posexplode(F.expr(f"transform(sequence(0, {trees - 1}), t -> slice(tokens, t * {LEVELS} + 1, {LEVELS}))")).alias("tree", "way")
-    rows, members = signatures.select("doc_id", "n_shingles", "sketch", tree), None
-    for level in range(1, LEVELS + 1):
-        rows = rows.select("doc_id", "n_shingles", "sketch", "tree", "way", F.xxhash64("tree", F.slice("way", 1, level)).alias("node"))
-        crowds = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a")).where(F.col("n") > NODE_DOCUMENTS).drop("n"))
-        small = rows.join(crowds, "node", "left_anti").select("doc_id", "n_shingles", "sketch", "node")
-        members = small if members is None else members.union(small)
-        rows = saved(rows.join(crowds, "node", "left_semi"))
-    led = rows.select("node", "doc_id").join(crowds, "node").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
-    return members, led.distinct(), rows.select("node", "doc_id")
+    nodes = F.expr(f"transform(sequence(1, {LEVELS}), i -> xxhash64(tree, slice(way, 1, i)))").alias("nodes")
+    rows = signatures.select("doc_id", "n_shingles", "sketch", tree)
+    members, large = for_tasks(rows.select("doc_id", "n_shingles", "sketch", F.lit(0).cast("long").alias("own"), F.col("doc_id").alias("part"), nodes), LEVELS)
+    leaders = large.groupBy("node").agg(F.min("doc_id").alias("a"))
+    return members, large.join(leaders, "node").select("a", F.col("doc_id").alias("b")).where("a < b").distinct(), large
 
 
 def parted(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -148,22 +201,27 @@ def parted(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _deep_nodes(shingle: int, trees: int):
-    """The node that holds each document at each of the deeper levels of new trees."""
+    """The node that holds each document at each of the deeper levels of new trees, and a sketch of what it chose there."""
 
     def run(batches):
         for b in by_bytes(batches, 1, 1 << 20):
             codes, first = shingle_sets(b.column(1), shingle)
             some = np.flatnonzero(np.diff(first) > 0)
             nodes = np.zeros((len(some), trees, len(_DEPTHS)), np.uint64)
+            chosen = []
             for tree in range(trees if len(some) else 0):
                 node = np.full(len(some), tree, np.uint64)
                 for level in range(_DEPTHS[-1]):
                     factor = mixed(np.array([(tree + 1) << 32 | level], np.uint64))[0] | np.uint64(1)
-                    node = mixed(node * np.uint64(31) + np.minimum.reduceat(codes * factor, first[some]))
+                    least = np.minimum.reduceat(codes * factor, first[some])
+                    node = mixed(node * np.uint64(31) + least)
+                    if len(chosen) < _DEEP_SKETCH:
+                        chosen.append(mixed(least).astype(np.uint8))
                     if level + 1 in _DEPTHS:
                         nodes[:, tree, _DEPTHS.index(level + 1)] = node
             lists = pa.FixedSizeListArray.from_arrays(pa.array(nodes.view(np.int64).ravel()), len(_DEPTHS)).cast(pa.list_(pa.int64()))
-            yield pa.record_batch([b.column(0).take(pa.array(np.repeat(some, trees))), lists], ["doc_id", "nodes"])
+            sketch = pa.array([r.tobytes() for r in np.stack(chosen, axis=1)] if chosen else [], pa.binary())
+            yield pa.record_batch([b.column(0).take(pa.array(np.repeat(some, trees))), lists, sketch.take(pa.array(np.repeat(np.arange(len(some)), trees)))], ["doc_id", "nodes", "sketch"])
 
     return run
 
@@ -178,7 +236,7 @@ def _shingle_rows(shingle: int):
 
 
 def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int, floor: float, trees: int) -> tuple[DataFrame, DataFrame]:
-    """Small nodes of several components below those that stayed large, and what is large at the last level.
+    """Nodes for tasks below those that stayed large, and members of those too large for a task at the last level.
 
     A node whose documents all belong to one component has nothing left to link, and neither has a document
     with so many shingles that no other holds that it cannot share ``floor`` of them.
@@ -193,7 +251,7 @@ def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, lin
         nodes = placed.groupBy("node").agg(*sides).where(several).select("node")
         return placed.join(nodes, "node").select("doc_id", "part").distinct()
 
-    docs = saved(signatures.join(undecided(placed), "doc_id").select("doc_id", "n_shingles", "sketch", "part"))
+    docs = saved(signatures.join(undecided(placed), "doc_id").select("doc_id", "n_shingles", "part"))
     own = texts.join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     own = saved(own.select("doc_id", "text").repartition(tg.shard_count(texts)))
     held = own.mapInArrow(_shingle_rows(shingle), "doc_id long, code long").groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
@@ -201,18 +259,8 @@ def branched_on(texts: DataFrame, signatures: DataFrame, crowded: DataFrame, lin
     docs = saved(docs.where(F.col("n_shingles") - F.col("own") >= (floor - 1e-9) * F.col("n_shingles")))
     docs = saved(docs.join(undecided(placed.join(docs.select("doc_id"), "doc_id")).select("doc_id"), "doc_id"))
     own = own.join(docs.select("doc_id"), "doc_id", "left_semi")
-    rows = saved(own.mapInArrow(_deep_nodes(shingle, trees), "doc_id long, nodes array<long>").join(docs, "doc_id"))
-    members = None
-    for i in range(len(_DEPTHS)):
-        rows = rows.withColumn("node", F.get("nodes", F.lit(i)))
-        nodes = saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *sides).where(several).select("node", "n"))
-        small = rows.join(nodes.where(F.col("n") <= _DEEP_DOCUMENTS), "node").select("doc_id", "n_shingles", "sketch", "node", "own", "part")
-        members = small if members is None else members.union(small)
-        large = nodes.where(F.col("n") > _DEEP_DOCUMENTS).select("node")
-        if large.isEmpty():
-            return members, rows.where("false").select("node", "doc_id")
-        rows = saved(rows.join(large, "node", "left_semi"))
-    return members, rows.select("node", "doc_id")
+    placed = own.mapInArrow(_deep_nodes(shingle, trees), "doc_id long, nodes array<long>, sketch binary")
+    return for_tasks(saved(placed.join(docs, "doc_id")), len(_DEPTHS))
 
 
 def stray_pairs(large: DataFrame, links: DataFrame) -> DataFrame:
@@ -319,9 +367,11 @@ def group_near_copies(
     sets = signatures.where("doc_id is not null and n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min_by(F.struct("doc_id", "sketch", "tokens"), "doc_id").alias("first"))
     distinct = saved(sets.select("first.doc_id", "n_shingles", "first.sketch", "first.tokens"))
 
-    def alike(members: DataFrame) -> DataFrame:
+    def alike(members: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+        """Pairs that may be linked, and members of nodes that stay large with their leaders."""
         dealt = members.withColumn("shard", F.pmod("node", F.lit(shards))).groupBy("shard")
-        return dealt.applyInArrow(_pairs_in_nodes(percent / 100), "a long, b long")
+        found = saved(dealt.applyInArrow(_pairs_in_nodes(percent / 100, most), "a long, b long, node long"))
+        return found.where("node is null").select("a", "b"), found.where("node is not null")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Links among pairs of different components, confirmed on the texts they name."""
@@ -329,15 +379,20 @@ def group_near_copies(
         return confirmed_links(plain.join(asked, "doc_id", "left_semi"), shards, pairs, shingle, percent)
 
     members, led, crowded = branched(distinct, trees)
-    members = members.select("*", F.lit(0).cast("long").alias("own"), F.col("doc_id").alias("part"))
-    pairs = saved(alike(members).union(led).distinct())
+    pairs, large = alike(members, NODE_DOCUMENTS)
+    pairs = saved(pairs.union(large.where("a < b").select("a", "b")).union(led).distinct())
+    crowded = saved(crowded.union(large.select("node", "b")))
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = components(confirmed_links(plain, shards, nearest, shingle, percent))
     more = linked(saved(parted(pairs.join(nearest, ["a", "b"], "left_anti"), links)))
     links = components(more.union(links.select("doc_id", "component_id")))
-    members, large = branched_on(plain, distinct, crowded, links, shingle, percent / 100, trees_for(RECALL, percent / 100, _DEPTHS[3]))
-    for pairs in (lambda: alike(members).distinct(), lambda: stray_pairs(large, links)):
-        links = components(linked(saved(pairs())).union(links.select("doc_id", "component_id")))
+    if not crowded.isEmpty():
+        members, strays = branched_on(plain, distinct, crowded, links, shingle, percent / 100, trees_for(RECALL, percent / 100, _DEPTHS[3]))
+        pairs, large = alike(members, _DEEP_DOCUMENTS)
+        strays = strays.union(large.select("node", "b"))
+        for step in (lambda: pairs.distinct(), lambda: stray_pairs(strays, links)):
+            if not (pairs := saved(step())).isEmpty():
+                links = components(linked(pairs).union(links.select("doc_id", "component_id")))
     same = signatures.select("doc_id", "n_shingles", "whole").join(sets.select("whole", "n_shingles", F.col("first.doc_id").alias("first_id")), ["whole", "n_shingles"], "left")
     named = same.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first_id", "doc_id")).otherwise(F.col("doc_id")).alias("first_id"))
     out = named.join(links.select(F.col("doc_id").alias("first_id"), "component_id"), "first_id", "left")

@@ -183,3 +183,20 @@ def test_large_nodes_are_stored_and_documents_too_far_from_all_leave_them(spark,
     links = spark.createDataFrame([(i, 0) for i in range(8)], "doc_id long, component_id long")
     members, large = near_copies.branched_on(df, signatures, node, links, 3, 0.8, 2)
     assert members.count() == large.count() == 0
+
+
+def test_a_task_takes_large_nodes_apart_as_joins_do(spark, monkeypatch):
+    # made-up variants of one text that all stay in one node for some levels
+    draw, base, rows = random.Random(9), prose(7, 120), []
+    for i in range(150):
+        words = list(base)
+        for k in draw.sample(range(120), draw.choice([1, 2, 4])):
+            words[k] = f"v{i}x{k}"
+        rows.append((i, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    run, schema = near_copies._signatures(5, 2 * near_copies.LEVELS)
+    members, _, _ = near_copies.branched(near_copies.saved(df.mapInArrow(run, schema)), 2)
+    assert members.count() == 2 * len(rows)  # once for each tree: no large node was branched by a join
+    alone = as_sorted(tuple(r) for r in group_near_copies(df).collect())
+    monkeypatch.setattr(near_copies, "TASK_DOCUMENTS", 60)
+    assert as_sorted(tuple(r) for r in group_near_copies(df).collect()) == alone
