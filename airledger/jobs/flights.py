fact_flights_with_ids: shuffle the flights once, by their key

Symptom: fact_flights_with_ids shuffled about ten times as many bytes as it read.
Evidence: On 0.06 GB of flight records it wrote 591 MB and read 653 MB of shuffle data; 418 MB of that were the flights, dealt once by all columns to drop repeats and once more by fact_key for the joins.
Fix: Repeats are dropped in the partitions and sort order of the join, and delay and cancellation ids are joined as one table. refresh_warehouse builds its fact the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1668 -> 1169 s, shuffle 6.11 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 5912 -> 5395 s, shuffle 36.58 -> 21.98 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 11.31 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 1500 -> 1371 s, shuffle 6.11 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -204,7 +204,7 @@ def fact_flights_with_ids(spark: SparkSession, base_dir: str, hinted: bool = Fal
     dims_dir = fresh_dir(spark, "star")
     build_dimensions(spark, base_dir, ["all"], dims_dir)
     d = read_dimensions(spark, dims_dir)
-    fact = facts.fact_flights(spark.read.parquet(f"{dims_dir}/_cleaned_flights"))
+    fact = facts.fact_flights(spark.read.parquet(f"{dims_dir}/_cleaned_flights"), keyed=True)
     return facts.fact_flights_with_ids(
         fact, d["time"], d["airport"], d["airline"], d["delay"], d["cancel"],
         merge_hint_for_delay=hinted,

@@ -59,7 +59,7 @@ def refresh(spark: SparkSession, base_dir: str, tables: NamedTables, dimensions:
         written.append((f"dim_{name}", tables.write(dims.DIMENSION_BUILDERS[name](cleaned), f"dim_{name}")))
     if all(tables.holds(f"dim_{name}") for name in dims.DIMENSION_BUILDERS):
         stored = [tables.read(f"dim_{name}") for name in ("time", "airport", "airline", "delay", "cancel")]
-        written.append(("fact_table", tables.write(facts.fact_flights_with_ids(facts.fact_flights(cleaned), *stored), "fact_table")))
+        written.append(("fact_table", tables.write(facts.fact_flights_with_ids(facts.fact_flights(cleaned, keyed=True), *stored), "fact_table")))
     for service in services:
         name = f"{service}_trips_cleaned"
         written.append((name, tables.write(clean_trips(read_table(spark, base_dir, f"{service}_trips"), service), name)))

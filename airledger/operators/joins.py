@@ -1,4 +1,4 @@
-"""Join helper: left joins that cannot skew on NULL keys."""
+"""Join helpers: left joins that cannot skew on NULL keys."""
 
 from __future__ import annotations
 
@@ -13,3 +13,8 @@ def spread_null_key(key: Column, salt_cols: list[str]) -> Column:
     with one) spreads them over all partitions and keeps them unmatched.
     """
     return F.coalesce(key, F.concat(F.lit("\u0000"), F.xxhash64(*salt_cols).cast("string")))
+
+
+def original_key(spread: Column) -> Column:
+    """The key that ``spread_null_key`` was given, NULLs included."""
+    return F.when(~spread.startswith("\u0000"), spread)

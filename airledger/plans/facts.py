@@ -2,9 +2,9 @@
 
 The fact keeps natural keys only. Attaching dimension ids first reduces every dimension to one
 row per natural key (its lowest id), so a key with several descriptions never multiplies
-flights. The three lookups are broadcast after a size check; the delay and cancellation id
-tables grow with the flights and are joined by shuffle on fact_key, both on the same
-partitioning so the fact side shuffles once, with NULL keys spread over all partitions.
+flights. The three lookups are broadcast; the delay and cancellation ids grow with the flights,
+so they are brought into one table and joined by shuffle on fact_key. The fact is deduplicated in
+the same partitions, so its rows are shuffled once, with NULL keys spread over all partitions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from airledger.functions.keys import fact_key
-from airledger.operators.joins import spread_null_key
+from airledger.operators.copies import distinct_by_key
+from airledger.operators.joins import original_key, spread_null_key
 from airledger.plans.dimensions import _KEY
 from airledger.plans.flights import CLEANED_FLIGHTS_SQL
 from airledger.schemas import CARRIER, FLIGHT_NO
@@ -26,12 +27,23 @@ NARROW_FACT_COLUMNS = [
     "FlightDate", CARRIER, FLIGHT_NO, "Tail_Number", "OriginAirportID", "DestAirportID",
     "CRSDepTime", "DepTime", "DepDelay", "CRSArrTime", "ArrTime", "ArrDelay", "Cancelled", "Diverted",
 ]
+# Stands for fact_key in joins, with values that match nothing in place of NULLs.
+JOIN_KEY = "_jk"
 ID_COLUMNS = ["time_id", "origin_airport_id", "dest_airport_id", "airline_id", "delay_id", "cancellation_id"]
 
 
-def fact_flights(cleaned: DataFrame) -> DataFrame:
-    """One row per distinct 16-column tuple of cleaned flights (exact repeats collapse)."""
-    return cleaned.select(*[fact_key().alias(c) if c == "fact_key" else F.col(c) for c in FACT_COLUMNS]).distinct()
+def fact_flights(cleaned: DataFrame, keyed: bool = False) -> DataFrame:
+    """One row per distinct 16-column tuple of cleaned flights (exact repeats collapse).
+
+    ``keyed`` puts the column that ``fact_flights_with_ids`` joins on in place of fact_key and
+    partitions the rows by it.
+    """
+    rows = cleaned.select(*[fact_key().alias(c) if c == "fact_key" else F.col(c) for c in FACT_COLUMNS])
+    return distinct_by_key(_with_join_key(rows), [JOIN_KEY]) if keyed else rows.distinct()
+
+
+def _with_join_key(fact: DataFrame) -> DataFrame:
+    return fact.withColumn(JOIN_KEY, spread_null_key(F.col("fact_key"), FACT_COLUMNS)).drop("fact_key")
 
 
 def fact_flights_narrow(cleaned: DataFrame) -> DataFrame:
@@ -51,36 +63,32 @@ def fact_flights_with_ids(
     """Attach the lowest dimension id per natural key; row count equals the fact's.
 
     Dates, airports and carriers are broadcast: the calendar and the industry bound them, however
-    many flights there are. Delay and cancellation ids grow with the flights, so Spark chooses those
-    joins by size; ``merge_hint_for_delay`` asks for a sort-merge join with the delay ids.
+    many flights there are. Delay and cancellation ids grow with the flights, so Spark chooses their
+    join by size; ``merge_hint_for_delay`` asks for a sort-merge join.
     """
     time_ids = F.broadcast(dim_time.groupBy("FlightDate").agg(F.min("time_id").alias("time_id")))
     airport_ids = F.broadcast(dim_airport.groupBy("AirportID").agg(F.min("airport_id").alias("_aid")))
     airline_ids = F.broadcast(dim_airline.groupBy(CARRIER).agg(F.min("airline_id").alias("airline_id")))
-    delay_ids = (
-        dim_delay.filter(F.col("fact_key").isNotNull())
-        .groupBy(F.col("fact_key").alias("_jk"))
-        .agg(F.min("delay_id").alias("delay_id"))
+    keyed_ids = (
+        dim_delay.select("fact_key", "delay_id")
+        .unionByName(dim_cancel.select("fact_key", "cancellation_id"), allowMissingColumns=True)
+        .filter(F.col("fact_key").isNotNull())
+        .groupBy(F.col("fact_key").alias(JOIN_KEY))
+        .agg(F.min("delay_id").alias("delay_id"), F.min("cancellation_id").alias("cancellation_id"))
     )
     if merge_hint_for_delay:
-        delay_ids = delay_ids.hint("merge")
-    cancel_ids = (
-        dim_cancel.filter(F.col("fact_key").isNotNull())
-        .groupBy(F.col("fact_key").alias("_jk"))
-        .agg(F.min("cancellation_id").alias("cancellation_id"))
-    )
+        keyed_ids = keyed_ids.hint("merge")
     airports = lambda key, name: airport_ids.select(F.col("AirportID").alias(key), F.col("_aid").alias(name))
 
+    keyed = fact if JOIN_KEY in fact.columns else _with_join_key(fact)
     out = (
-        fact.join(time_ids, "FlightDate", "left")
+        keyed.join(keyed_ids, JOIN_KEY, "left")
+        .join(time_ids, "FlightDate", "left")
         .join(airports("OriginAirportID", "origin_airport_id"), "OriginAirportID", "left")
         .join(airports("DestAirportID", "dest_airport_id"), "DestAirportID", "left")
         .join(airline_ids, CARRIER, "left")
-        .withColumn("_jk", spread_null_key(F.col("fact_key"), FACT_COLUMNS))
-        .join(delay_ids, "_jk", "left")
-        .join(cancel_ids, "_jk", "left")
     )
-    return out.select(*FACT_COLUMNS, *ID_COLUMNS)
+    return out.withColumn("fact_key", original_key(F.col(JOIN_KEY))).select(*FACT_COLUMNS, *ID_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------

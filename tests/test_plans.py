@@ -1,5 +1,7 @@
 """Physical plans: pruned and filtered scans, broadcast lookups, partial top-k, shared shuffles."""
 
+import re
+
 from airledger.jobs import flights, live, messages
 from airledger.plans import facts
 
@@ -29,6 +31,13 @@ def test_lookups_are_broadcast_and_keyed_tables_shuffled_once(spark, sf001):
     assert df.columns[-len(facts.ID_COLUMNS):] == facts.ID_COLUMNS
 
 
+def test_facts_are_shuffled_by_their_key_alone(spark, sf001):
+    plan = _plan(flights.fact_flights_with_ids(spark, sf001))
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert shuffles and all(len(keys.split(", ")) == 2 for keys in shuffles)  # a column and the number of partitions
+    assert sum(keys.startswith("_jk#") for keys in shuffles) == 1
+
+
 def test_sequences_start_from_numbered_rows_and_not_from_the_input(spark, sf001):
     for report in (flights.aircraft_rotations, live.flight_status_timeline):
         plan = _plan(report(spark, sf001))
