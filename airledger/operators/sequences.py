aircraft_rotations: number the legs where repeats were dropped

Symptom: aircraft_rotations shuffled about twelve times as many bytes as it read.
Evidence: On 0.06 GB of flight records it wrote and read 751 MB of shuffle data; 588 MB were whole flights, dealt by aircraft, day and hour to drop repeats and again by the same three values packed in a struct to number them.
Fix: Numbering uses the partitions and sort order in which repeats are dropped, and the last leg of each hour gives the hour's count without an aggregation. flight_status_timeline numbers its polls with the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 889 -> 802 s, shuffle 7.83 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3735 -> 2838 s, shuffle 46.39 -> 25.94 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 899 -> 780 s, shuffle 7.84 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -30,26 +30,28 @@ def sequence_in_groups(
 
     ``bucket`` names a column of ``df`` that is non-decreasing along ``order`` within a group.
     The rows are numbered inside their buckets once and kept in a reliable checkpoint; the
-    per-bucket table and the result both start there, so the input is computed once. A
+    per-bucket table and the result both start there, so the input is computed once. Input that is
+    partitioned by ``keys`` and ``bucket`` and sorted by ``order`` is not shuffled or sorted again. A
     NULL key or bucket is a value like any other.
     """
     ensure_checkpoint_dir(df.sparkSession)
     sort = [F.col(c).asc_nulls_first() for c in order]
-    inner = Window.partitionBy("_place").orderBy(*sort)
-    # Structs are never NULL themselves and equal if their fields are, NULLs included.
-    rows = df.withColumn("_place", F.struct(*keys, bucket)).select(
-        "_place",
-        *dict.fromkeys([*keep, *carry]),
+    inner = Window.partitionBy(*keys, bucket).orderBy(*sort)
+    numbered = df.select(
+        *dict.fromkeys([*keys, bucket, *keep, *carry]),
         F.row_number().over(inner).alias("_rn"),
+        F.lead(F.lit(True)).over(inner).isNull().alias("_ends"),
         *[F.lag(c).over(inner).alias(f"_lag_{c}") for c in carry],
-    ).checkpoint()
-    last = F.max_by(F.struct(*[F.col(c) for c in carry]), "_rn")
-    per_bucket = rows.groupBy("_place").agg(F.max("_rn").alias("_n"), last.alias("_last"))
+    )
+    # Structs are never NULL themselves and equal if their fields are, NULLs included.
+    place = F.struct(*keys, bucket).alias("_place")
+    rows = numbered.select(place, *dict.fromkeys([*keep, *carry]), "_rn", "_ends", *[f"_lag_{c}" for c in carry]).checkpoint()
+    # The last row of a bucket has the bucket's count and the values that the next one starts from.
     across = Window.partitionBy(*[F.col("_place")[k] for k in keys]).orderBy(F.col("_place")[bucket])
-    buckets = per_bucket.select(
+    buckets = rows.filter("_ends").select(
         "_place",
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        *[F.lag(F.col("_last")[c]).over(across).alias(f"_carry_{c}") for c in carry],
+        F.coalesce(F.sum("_rn").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        *[F.lag(c).over(across).alias(f"_carry_{c}") for c in carry],
     )
     # The bucket table grows with groups x buckets, so it is never broadcast.
     joined = rows.join(buckets.hint("merge"), "_place", "inner")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from airledger.functions.parsing import iso_weekday
+from airledger.operators.copies import distinct_by_key
 from airledger.operators.importance import node_importance
 from airledger.operators.rules import all_pass
 from airledger.operators.sequences import sequence_in_groups
@@ -246,10 +247,10 @@ def aircraft_rotations(cleaned: DataFrame, clean_columns: list[str]) -> DataFram
     legs = operated(cleaned).filter(F.col("Tail_Number").isNotNull()).withColumn(
         "_dep_hour", F.floor(F.col("CRSDepTime") / 100)
     )
-    legs = legs.repartition("Tail_Number", "FlightDate", "_dep_hour").distinct()
-    rest = [c for c in clean_columns if c not in ("Tail_Number", "FlightDate", "CRSDepTime")]
+    order = ["CRSDepTime", *[c for c in clean_columns if c not in ("Tail_Number", "FlightDate", "CRSDepTime")]]
+    legs = distinct_by_key(legs, ["Tail_Number", "FlightDate", "_dep_hour"], order)
     sequenced = sequence_in_groups(
-        legs, ["Tail_Number", "FlightDate"], "_dep_hour", ["CRSDepTime", *rest], ["Dest", "ArrDelay"],
+        legs, ["Tail_Number", "FlightDate"], "_dep_hour", order, ["Dest", "ArrDelay"],
         ["Tail_Number", "FlightDate", "Origin", "DepDelay"], "leg",
     )
     return sequenced.filter(F.col("leg") >= 2).select(

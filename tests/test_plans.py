@@ -42,6 +42,7 @@ def test_sequences_start_from_numbered_rows_and_not_from_the_input(spark, sf001)
     for report in (flights.aircraft_rotations, live.flight_status_timeline):
         plan = _plan(report(spark, sf001))
         assert "FileScan" not in plan and "ExistingRDD" in plan and "SortMergeJoin" in plan
+        assert "Aggregate" not in plan  # the last row of each bucket tells its count
 
 
 def test_a_month_is_loaded_by_a_range_of_dates(spark, sf001):
