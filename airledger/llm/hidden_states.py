@@ -22,7 +22,8 @@ CLASSES = 1 << 16
 ROUNDS = 5
 _STRETCH = 64
 _BLOCKS = 16
-#: Tasks' counts are summed in so many parts for each block of classes, then these.
+#: For each block of classes, the counts of so many tasks are summed first, in so many sums at most, then these.
+_TASKS_A_SUM = 8
 _FIRST_SUMS = 8
 _SLICE_BYTES = 1 << 21
 _END = np.uint64(0x5EED5EED5EED5EED)
@@ -78,6 +79,11 @@ def _expected(classes: np.ndarray, start: np.ndarray, size: np.ndarray, heads: n
     return emissions, moves, firsts
 
 
+def _first_sum(task: int) -> int:
+    """Neighbouring tasks share a sum, so that a few tasks leave one sum and not as many as there are tasks."""
+    return task // _TASKS_A_SUM % _FIRST_SUMS
+
+
 def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First-state, transition and class-emission probabilities from the column ``text``.
 
@@ -99,7 +105,7 @@ def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tuple
                 total = part if total is None else tuple(a + b for a, b in zip(total, part, strict=True))
             if total is not None:
                 blocks = [b.tobytes() for b in np.split(total[0], _BLOCKS)] + [np.vstack([total[1], total[2]]).tobytes()]
-                some = TaskContext.get().partitionId() % _FIRST_SUMS
+                some = _first_sum(TaskContext.get().partitionId())
                 yield pa.record_batch([pa.array(range(_BLOCKS + 1), pa.int32()), pa.array([some] * (_BLOCKS + 1), pa.int32()), pa.array(blocks, pa.binary())], ["block", "some", "counts"])
 
         def add(table: pa.Table) -> pa.Table:

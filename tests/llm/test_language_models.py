@@ -49,6 +49,12 @@ def test_word_counts_are_stored_before_texts_are_scored(spark):
     assert "FlatMapCoGroupsInArrow" in plan and "FlatMapGroupsInArrow" not in plan
 
 
+def test_counts_of_few_tasks_are_summed_at_once_and_of_many_in_even_parts():
+    shares = lambda tasks: sorted(Counter(map(hidden_states._first_sum, range(tasks))).values())
+    assert shares(1) == [1] and shares(8) == [8] and shares(20) == [4, 8, 8]
+    assert shares(6400) == [800] * 8
+
+
 def test_hidden_states_learn_from_empty_and_long_texts(spark):
     for texts in ([None, ""], ["one"], [None, "long " * 40_000], []):
         df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
